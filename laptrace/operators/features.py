@@ -237,3 +237,43 @@ def sample_features(df: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFr
     df = classify_section(df, t)
     df = handling_indices(df, t)
     return tire_temp_features(df)
+
+
+# ---------------------------------------------------------- delta to best lap
+
+
+def reference_profile(binned: DataFrame, best: DataFrame) -> DataFrame:
+    """Median lap clock per distance bin of each session's fastest lap.
+
+    ``binned`` carries ``lap_bin_200``; ``best`` has one row per session with
+    ``best_lap_number``.  The result holds at most ``bins`` rows per session.
+    """
+    rows = binned.join(
+        best.select("session_id", F.col("best_lap_number").alias("lap_number"), "best_lap_number"),
+        ["session_id", "lap_number"],
+        "inner",
+    ).filter(F.col("current_lap_time").isNotNull() & F.col("lap_bin_200").isNotNull())
+    return rows.groupBy("session_id", "lap_bin_200").agg(
+        F.first("best_lap_number").alias("best_lap_number"),
+        F.median("current_lap_time").alias("ref_time_s"),
+    )
+
+
+def delta_time(df: DataFrame, bins: int = DISTANCE_BINS, best: DataFrame | None = None) -> DataFrame:
+    """``lap_bin_200`` and ``delta_time_s``: time lost against the best lap at the same distance bin.
+
+    A step lookup, no interpolation: a bin the best lap never visited gives
+    null.  ``best`` overrides the per-session fastest lap (one row per
+    session with ``best_lap_number``).
+    """
+    from laptrace.operators.laps import fastest_lap, lap_time_table
+
+    binned = equal_width_bin(df, "lap_dist_pct", bins, "lap_bin_200", ["session_id"])
+    if best is None:
+        best = fastest_lap(lap_time_table(df)).select("session_id", "best_lap_number")
+    ref = reference_profile(binned, best).select("session_id", "lap_bin_200", "ref_time_s")
+    return (
+        binned.join(ref, ["session_id", "lap_bin_200"], "left")
+        .withColumn("delta_time_s", F.col("current_lap_time") - F.col("ref_time_s"))
+        .drop("ref_time_s")
+    )

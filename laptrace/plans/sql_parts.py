@@ -78,3 +78,28 @@ d AS (
            ELSE lap_dist_m / m * 100 END END AS lap_dist_pct
   FROM (SELECT *, max(lap_dist_m) OVER (PARTITION BY session_id, lap_number) AS m FROM d0))
 """
+
+# Row-level features over ``r`` as ``f``.
+ROW_FEATURES_CTE = f"""
+f AS (SELECT *, speed * 3.6 AS speed_kmh, acceleration / 255e0 * 100 AS throttle_pct,
+  brake / 255e0 * 100 AS brake_pct, abs(acceleration_x) / 9.81 AS lat_g_abs,
+  {SECTION} AS track_section, {UNDERSTEER} AS understeer, {SPIN} AS spin, {LOCK} AS lock,
+  {SLIP} AS slip, {TEMP} AS temp, {TEMP_FR} AS temp_fr, {TEMP_LR} AS temp_lr
+  FROM r)
+"""
+
+# Session range bins of lap_dist_pct over ``d`` as ``b``; fastest lap per session as ``best``;
+# reference profile as ``ref``.
+DELTA_CTE = """
+rng AS (SELECT session_id, min(lap_dist_pct) AS lo, max(lap_dist_pct) AS hi FROM d GROUP BY 1),
+b AS (SELECT d.*, CAST(CASE WHEN lap_dist_pct IS NULL THEN NULL WHEN hi = lo THEN 0
+    ELSE least(greatest(ceil((lap_dist_pct - lo) / ((hi - lo) / 200)) - 1, 0), 199) END AS INTEGER) AS lap_bin_200
+  FROM d JOIN rng USING (session_id)),
+lt AS (SELECT session_id, lap_number, max(current_lap_time) AS t FROM r GROUP BY 1, 2),
+best AS (SELECT session_id, arg_min(lap_number, (t, lap_number)) AS best_lap FROM lt WHERE t IS NOT NULL GROUP BY 1),
+ref AS (SELECT b.session_id, lap_bin_200, any_value(best.best_lap) AS best_lap_number,
+    median(current_lap_time) AS ref_time_s
+  FROM b JOIN best ON b.session_id = best.session_id AND b.lap_number = best.best_lap
+  WHERE current_lap_time IS NOT NULL AND lap_bin_200 IS NOT NULL GROUP BY 1, 2),
+dt AS (SELECT b.*, current_lap_time - ref_time_s AS delta_time_s FROM b LEFT JOIN ref USING (session_id, lap_bin_200))
+"""
