@@ -67,6 +67,8 @@ def _close(a, b, rel: float, abs_: float) -> bool:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
@@ -104,8 +106,8 @@ def assert_frames_match(spark_df, sql_df: pd.DataFrame, key: list[str], rel: flo
     for ra, rb in zip(a, b):
         for c, x, y in zip(cols, ra, rb):
             tol = abs_ + (10.0 ** -rounding[c] * 1.0000001 if c in rounding else 0.0)
-            if isinstance(x, list) or isinstance(y, list):
-                ok = list(x) == list(y)
+            if isinstance(x, tuple) or isinstance(y, tuple):
+                ok = x == y
             else:
                 ok = _close(x, y, rel, tol)
             if not ok:
