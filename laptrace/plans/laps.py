@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laptrace.operators import laps as ops
-from laptrace.plans.sql_parts import TEMP, SLIP, clean_cte
+from laptrace.plans.sql_parts import LAP_DISTANCE_CTE, SLIP, TEMP, clean_cte
 from laptrace.sources.samples import distinct_samples
 
 _LAP_COLS = ["sample_idx", "current_lap_time", "current_race_time", "speed", "fuel", "acceleration", "brake"]
@@ -171,3 +171,25 @@ l AS (SELECT session_id, lap_number, avg(speed * 3.6) AS m_speed_avg_kmh,
 SELECT session_id, lap_number, {', '.join(_scaled(c) for c in ['speed_avg_kmh', 'pct_full_throttle', 'max_lat_g', 'tire_temp_avg_c', 'combined_slip_avg', 'rpm_avg'])}
 FROM l
 """
+
+
+def fuel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fuel level at each whole percent of lap distance, per lap."""
+    from pyspark.sql import functions as F
+
+    from laptrace.functions.expressions import rounded
+    from laptrace.operators.features import lap_distance
+
+    df = lap_distance(distinct_samples(spark, data_dir, ["distance_traveled", "fuel"], by_lap=True))
+    return (
+        df.filter(F.col("lap_dist_pct").isNotNull())
+        .groupBy("session_id", "lap_number", F.round("lap_dist_pct").cast("int").alias("dist_pct"))
+        .agg(rounded(F.avg(F.col("fuel") * 100), 3).alias("fuel_level_pct"))
+    )
+
+
+FUEL_PROFILE_SQL = f"""
+WITH {clean_cte(columns=['session_id', 'sample_idx', 'lap_number', 'distance_traveled', 'fuel'])}, {LAP_DISTANCE_CTE}
+SELECT session_id, lap_number, CAST(round(lap_dist_pct) AS INTEGER) AS dist_pct, round(avg(fuel * 100), 3) AS fuel_level_pct
+FROM d WHERE lap_dist_pct IS NOT NULL GROUP BY session_id, lap_number, CAST(round(lap_dist_pct) AS INTEGER)
+"""

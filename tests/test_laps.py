@@ -24,6 +24,7 @@ CASES = [
      {"lap_time_s": 3, "fuel_used_pct": 4, "cumulative_fuel_pct": 4, "running_best_s": 3,
       "gap_to_running_best_s": 3, "moving_avg_3laps_s": 3}),
     (jobs.lap_radar, jobs.LAP_RADAR_SQL, ["session_id", "lap_number"], {}),
+    (jobs.fuel_profile, jobs.FUEL_PROFILE_SQL, ["session_id", "lap_number", "dist_pct"], {}),
 ]
 
 
