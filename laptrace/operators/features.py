@@ -265,15 +265,44 @@ def delta_time(df: DataFrame, bins: int = DISTANCE_BINS, best: DataFrame | None
     A step lookup, no interpolation: a bin the best lap never visited gives
     null.  ``best`` overrides the per-session fastest lap (one row per
     session with ``best_lap_number``).
-    """
-    from laptrace.operators.laps import fastest_lap, lap_time_table
 
-    binned = equal_width_bin(df, "lap_dist_pct", bins, "lap_bin_200", ["session_id"])
-    if best is None:
-        best = fastest_lap(lap_time_table(df)).select("session_id", "best_lap_number")
-    ref = reference_profile(binned, best).select("session_id", "lap_bin_200", "ref_time_s")
+    One per-lap aggregate yields lap times and distance ranges; a one-row-
+    per-session table (range and best lap) is joined back, and the best
+    lap's median clock per bin (at most ``bins`` rows per session) is joined
+    on ``(session_id, lap_bin_200)``.
+    """
+    t = F.col("t")
+    laps = df.groupBy(*LAP_KEYS).agg(
+        F.max("current_lap_time").alias("t"),
+        F.min("lap_dist_pct").alias("lo"),
+        F.max("lap_dist_pct").alias("hi"),
+    )
+    sess = laps.groupBy("session_id").agg(
+        F.min("lo").alias("_lo"),
+        F.max("hi").alias("_hi"),
+        F.min_by("lap_number", F.when(t.isNotNull(), F.struct(t, F.col("lap_number")))).alias("best_lap_number"),
+    )
+    if best is not None:
+        sess = sess.drop("best_lap_number").join(best.select("session_id", "best_lap_number"), "session_id", "left")
+    w = (F.col("_hi") - F.col("_lo")) / bins
+    raw = F.ceil((F.col("lap_dist_pct") - F.col("_lo")) / w) - 1
+    b = (
+        F.when(F.col("lap_dist_pct").isNull(), F.lit(None))
+        .when(F.col("_hi") == F.col("_lo"), F.lit(0))
+        .otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))
+    )
+    binned = df.join(sess, "session_id", "left").withColumn("lap_bin_200", b.cast("int"))
+    ref = (
+        binned.filter(
+            (F.col("lap_number") == F.col("best_lap_number"))
+            & F.col("current_lap_time").isNotNull()
+            & F.col("lap_bin_200").isNotNull()
+        )
+        .groupBy("session_id", "lap_bin_200")
+        .agg(F.median("current_lap_time").alias("ref_time_s"))
+    )
     return (
         binned.join(ref, ["session_id", "lap_bin_200"], "left")
         .withColumn("delta_time_s", F.col("current_lap_time") - F.col("ref_time_s"))
-        .drop("ref_time_s")
+        .drop("ref_time_s", "_lo", "_hi", "best_lap_number")
     )
