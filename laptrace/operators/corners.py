@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from laptrace.config import DEFAULT_CORNERS, GRAVITY, MS_TO_KMH, PEDAL_MAX, CornerParams
 from laptrace.functions.expressions import corner_key, corner_label, rounded
+from laptrace.operators.lapframes import chunk_window, primary, with_lap_values
 
 LAP_KEYS = ["session_id", "lap_number"]
 
@@ -114,16 +115,10 @@ def detect_corners(df: DataFrame, params: CornerParams = DEFAULT_CORNERS) -> Dat
     lap's rows from 0 in ``sample_idx`` order; rows with null speed are
     skipped by the scan but still count as positions.
     """
-    slim = df.select("session_id", "lap_number", "sample_idx", "speed")
+    slim = primary(df).select("session_id", "lap_number", "sample_idx", "speed")
     return slim.groupBy(*LAP_KEYS).applyInPandas(_apex_kernel(params.distance, params.prominence), APEX_SCHEMA)
 
 
-def _positioned(df: DataFrame) -> DataFrame:
-    if "pos" in df.columns:
-        return df
-    return df.withColumn("pos", F.row_number().over(Window.partitionBy(*LAP_KEYS).orderBy("sample_idx")) - 1)
-
-
 def _with_apex(df: DataFrame, apexes: DataFrame, base: int) -> DataFrame:
     tag = apexes.select(
         *LAP_KEYS, "sample_idx", corner_key("lap_number", "corner_num", base).alias("_apex_id"), "corner_num"
@@ -138,7 +133,7 @@ def label_corner_windows(df: DataFrame, apexes: DataFrame, params: CornerParams
     window is the maximum id over a centred row frame.
     """
     hw = params.half_width
-    w = Window.partitionBy(*LAP_KEYS).orderBy("sample_idx").rowsBetween(-hw, hw)
+    w = chunk_window(df).rowsBetween(-hw, hw)
     tagged = _with_apex(df, apexes, params.id_base)
     return tagged.withColumn("corner_id", F.coalesce(F.max("_apex_id").over(w), F.lit(-1).cast("long"))).drop(
         "_apex_id", "corner_num"
@@ -154,16 +149,17 @@ def corner_catalog(df: DataFrame, apexes: DataFrame, params: CornerParams = DEFA
     ``acceleration``.
     """
     hw = params.half_width
-    lap = Window.partitionBy(*LAP_KEYS).orderBy("sample_idx")
-    frame = lap.rowsBetween(-hw, hw)
-    whole = lap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    frame = chunk_window(df).rowsBetween(-hw, hw)
     v = F.col("speed") * MS_TO_KMH
-    tagged = _with_apex(df, apexes, params.id_base)
+    present = F.when(F.col("distance_traveled").isNotNull(), F.col("sample_idx"))
+    tagged = with_lap_values(_with_apex(df, apexes, params.id_base), F.min_by("distance_traveled", present).alias("_d0"))
+    if "_primary" in tagged.columns:
+        tagged = tagged.withColumn("_apex_id", F.when(F.col("_primary"), F.col("_apex_id")))
     rows = tagged.select(
         *LAP_KEYS,
         "corner_num",
         "_apex_id",
-        (F.col("distance_traveled") - F.first("distance_traveled", ignorenulls=True).over(whole)).alias("dist_m"),
+        (F.col("distance_traveled") - F.col("_d0")).alias("dist_m"),
         F.first(v, ignorenulls=False).over(frame).alias("entry_speed_kmh"),
         v.alias("apex_speed_kmh"),
         F.last(v, ignorenulls=False).over(frame).alias("exit_speed_kmh"),

@@ -1,9 +1,10 @@
 """Per-sample features: units, handling indices, tire balance and per-lap windows.
 
-Row-level features are plain column expressions.  Lap-level features use one
-window specification, ``lap_window()``, partitioned by lap and ordered by
-``sample_idx``; Spark plans all of them as a single exchange and sort, which
-``distinct_samples(by_lap=True)`` has already paid for.
+Row-level features are plain column expressions.  Ordered lap features (lag,
+rolling frames) use ``chunk_window``: on frames prepared by
+``lapframes.lap_frames`` a long lap is split into chunks with halo rows, so
+no single task holds a whole lap; whole-lap values (first distance, lap
+maxima) are lap aggregates joined back.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from laptrace.config import (
     STEER_MAX,
     Thresholds,
 )
+from laptrace.operators.lapframes import chunk_window, with_lap_values
 from laptrace.functions.expressions import (
     clip,
     row_mean,
@@ -37,11 +39,6 @@ def lap_window(order: str | Column = "sample_idx") -> WindowSpec:
     return Window.partitionBy(*LAP_KEYS).orderBy(order)
 
 
-def whole_lap() -> WindowSpec:
-    """Every row of the lap, whatever the current row."""
-    return lap_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 # ---------------------------------------------------------------- row level
 
 
@@ -141,23 +138,41 @@ def suspension_mean(df: DataFrame) -> DataFrame:
 
 
 def lap_position(df: DataFrame) -> DataFrame:
-    """``pos``: 0-based position of the row among its lap's rows."""
+    """``pos``: 0-based position of the row among its lap's rows (kept if already present)."""
+    if "pos" in df.columns:
+        return df
     return df.withColumn("pos", F.row_number().over(lap_window()) - 1)
 
 
+def _first_row(df: DataFrame) -> Column:
+    return F.col("pos") == 0 if "pos" in df.columns else F.row_number().over(chunk_window(df)) == 1
+
+
 def lap_distance(df: DataFrame) -> DataFrame:
-    """Distance into the lap in metres and as a clipped percent of the lap's covered distance."""
-    first = F.first("distance_traveled", ignorenulls=True).over(whole_lap())
-    df = df.withColumn("lap_dist_m", F.col("distance_traveled") - first)
-    lap_max = F.max("lap_dist_m").over(whole_lap())
-    return df.withColumn("lap_dist_pct", clip(safe_divide(F.col("lap_dist_m"), lap_max) * 100, 0.0, 100.0))
+    """Distance into the lap in metres and as a clipped percent of the lap's covered distance.
+
+    The lap's first non-null distance and its largest distance are a lap
+    aggregate joined back, so no window spans a whole lap.
+    """
+    present = F.when(F.col("distance_traveled").isNotNull(), F.col("sample_idx"))
+    df = with_lap_values(
+        df,
+        F.min_by("distance_traveled", present).alias("_first_dist"),
+        F.max("distance_traveled").alias("_max_dist"),
+    )
+    lap_max = F.col("_max_dist") - F.col("_first_dist")
+    return (
+        df.withColumn("lap_dist_m", F.col("distance_traveled") - F.col("_first_dist"))
+        .withColumn("lap_dist_pct", clip(safe_divide(F.col("lap_dist_m"), lap_max) * 100, 0.0, 100.0))
+        .drop("_first_dist", "_max_dist")
+    )
 
 
 def lap_time_progress(df: DataFrame) -> DataFrame:
     """Percent of the lap's elapsed clock, to overlay laps of different length."""
-    lo = F.min("current_lap_time").over(whole_lap())
-    hi = F.max("current_lap_time").over(whole_lap())
-    return df.withColumn("progress_pct", (F.col("current_lap_time") - lo) / (hi - lo + 1e-9) * 100)
+    df = with_lap_values(df, F.min("current_lap_time").alias("_lo"), F.max("current_lap_time").alias("_hi"))
+    pct = (F.col("current_lap_time") - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + 1e-9) * 100
+    return df.withColumn("progress_pct", pct).drop("_lo", "_hi")
 
 
 def speed_delta(df: DataFrame, limit: float = DEFAULT_THRESHOLDS.speed_delta_limit) -> DataFrame:
@@ -165,26 +180,27 @@ def speed_delta(df: DataFrame, limit: float = DEFAULT_THRESHOLDS.speed_delta_lim
 
     0 on a lap's first row; null when the time step is 0 or null or a speed is null.
     """
-    w = lap_window()
+    w = chunk_window(df)
     v = F.col("speed") * MS_TO_KMH
     df = df.withColumn("dt_s", F.col("since_last_ns") / 1e9)
     rate = clip(safe_divide(v - F.lag(v).over(w), F.col("dt_s")), -limit, limit)
-    first_row = F.row_number().over(w) == 1
-    return df.withColumn("speed_delta_kmh_s", F.when(first_row, F.lit(0.0)).otherwise(rate))
+    return df.withColumn("speed_delta_kmh_s", F.when(_first_row(df), F.lit(0.0)).otherwise(rate))
 
 
 def tire_degradation(df: DataFrame) -> DataFrame:
     """``tire_temp_deg_proxy``: mean tire temperature minus its value on the lap's first row."""
-    first = F.first("tire_temp_avg", ignorenulls=False).over(whole_lap())
-    return df.withColumn("tire_temp_deg_proxy", F.col("tire_temp_avg") - first)
+    first = F.min_by("tire_temp_avg", F.col("sample_idx")).alias("_first_temp")
+    df = with_lap_values(df, first)
+    return df.withColumn("tire_temp_deg_proxy", F.col("tire_temp_avg") - F.col("_first_temp")).drop("_first_temp")
 
 
 def rolling_features(df: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
     """Trailing ``window``-row statistics within the lap; partial frames at lap start.
 
-    Expects ``combined_slip_avg`` (see ``handling_indices``).
+    Expects ``combined_slip_avg`` (see ``handling_indices``).  On chunked
+    frames the halo must reach ``window - 1`` rows back.
     """
-    w = lap_window().rowsBetween(-(window - 1), 0)
+    w = chunk_window(df).rowsBetween(-(window - 1), 0)
     v = F.col("speed") * MS_TO_KMH
     n = F.count(v).over(w)
     return df.withColumns(

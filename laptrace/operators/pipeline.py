@@ -2,8 +2,9 @@
 
 ``build_features`` chains every per-sample stage: units, lap distance, bins,
 sections, corners, dynamics, tires, rolling windows and delta time.  Its input
-must be partitioned by lap (``distinct_samples(by_lap=True)``) so the window
-stages, the corner scan and the lap aggregates share one exchange.
+comes from ``distinct_samples(by_lap=True)``: rows are ranked within their
+lap by chunk offsets and cut into chunks with halo rows, so the ordered
+stages never hold a whole lap in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from laptrace.config import DEFAULT_CORNERS, DEFAULT_THRESHOLDS, CornerParams, T
 from laptrace.functions.expressions import wheel_cols
 from laptrace.operators import corners as corner_ops
 from laptrace.operators import features as fx
+from laptrace.operators.lapframes import lap_frames, primary
+from laptrace.config import ROLLING_WINDOW
 
 # The exported feature columns, in order, after the two keys.
 FEATURE_COLUMNS = [
@@ -50,13 +53,14 @@ def build_features(
     keep_bins: bool = False,
 ) -> DataFrame:
     """Per-sample feature table: the two keys and ``FEATURE_COLUMNS`` (plus ``lap_bin_200`` if asked)."""
-    df = fx.sample_features(samples, t)
+    framed = lap_frames(samples, before=max(ROLLING_WINDOW - 1, corners.half_width), after=corners.half_width)
+    df = fx.sample_features(framed, t)
     df = fx.lap_distance(df)
     df = fx.speed_delta(df, t.speed_delta_limit)
     df = fx.tire_degradation(df)
     df = fx.rolling_features(df)
     apexes = corner_ops.detect_corners(samples, corners)
-    df = corner_ops.label_corner_windows(df, apexes, corners)
+    df = primary(corner_ops.label_corner_windows(df, apexes, corners))
     df = fx.delta_time(df)
     cols = ["session_id", "sample_idx", *FEATURE_COLUMNS] + (["lap_bin_200"] if keep_bins else [])
     return df.select(*cols)

@@ -60,7 +60,7 @@ _EVENT_COLS = ["position_x", "position_z", "brake", "acceleration", "acceleratio
 
 def spin_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every racing sample with wheel spin: lap distance, map position, spin index and section."""
-    df = distinct_samples(spark, data_dir, _EVENT_COLS, by_lap=True)
+    df = distinct_samples(spark, data_dir, _EVENT_COLS)
     df = fx.classify_section(fx.handling_indices(fx.lap_distance(df)))
     return ops.spin_positions(df)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from laptrace.functions.expressions import wheel_cols
 from laptrace.operators import corners as ops
 from laptrace.operators import features as fx
+from laptrace.operators.lapframes import lap_frames, primary
 from laptrace.sources.samples import distinct_samples
 from laptrace.sources.tables import written
 
@@ -22,18 +23,19 @@ _LABEL_COLS = (
 
 
 def _lap_samples(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
-    return distinct_samples(spark, data_dir, cols, by_lap=True)
+    """Distinct racing samples cut into lap chunks with halos reaching the corner window."""
+    return lap_frames(distinct_samples(spark, data_dir, cols, by_lap=True), before=60, after=60)
 
 
 def corner_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apexes per lap: speed valleys at least 60 rows apart and 10 km/h prominent."""
-    return ops.detect_corners(_lap_samples(spark, data_dir, ["speed"]))
+    return ops.detect_corners(distinct_samples(spark, data_dir, ["speed"]))
 
 
 def corner_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each racing sample labelled with the corner whose apex window holds it (-1 if none)."""
     df = _lap_samples(spark, data_dir, ["speed"])
-    return ops.label_corner_windows(df, ops.detect_corners(df)).select(
+    return primary(ops.label_corner_windows(df, ops.detect_corners(df))).select(
         "session_id", "sample_idx", "lap_number", "corner_id"
     )
 
@@ -51,7 +53,7 @@ def corner_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _lap_samples(spark, data_dir, _LABEL_COLS)
-    return ops.label_corner_windows(fx.sample_features(df), ops.detect_corners(df))
+    return primary(ops.label_corner_windows(fx.sample_features(df), ops.detect_corners(df)))
 
 
 def corner_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +90,11 @@ def corner_lap_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lap against the corner numbers of the session's first racing lap."""
     df = _lap_samples(spark, data_dir, _CORNER_COLS)
     corners = ops.corner_catalog(df, ops.detect_corners(df))
-    laps = df.select("session_id", "lap_number").distinct()
+    laps = primary(df).select("session_id", "lap_number").distinct()
     return ops.corner_lap_grid(corners, laps)
 
 
 def apex_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map position, lap distance and speed of every apex."""
-    df = fx.lap_distance(_lap_samples(spark, data_dir, _CORNER_COLS))
+    df = fx.lap_distance(distinct_samples(spark, data_dir, _CORNER_COLS))
     return ops.apex_positions(df, ops.detect_corners(df))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from laptrace.config import MS_TO_KMH, PEDAL_MAX
 from laptrace.functions.expressions import wheel_cols
 from laptrace.operators import features as fx
+from laptrace.operators.lapframes import lap_frames, primary
 from laptrace.plans.sql_parts import (
     DELTA_CTE,
     LAP_DISTANCE_CTE,
@@ -44,7 +45,7 @@ SELECT session_id, sample_idx, lap_number, {SECTION} AS track_section FROM r
 
 def lap_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance into the lap in metres and as a clipped percent of the lap's covered distance."""
-    df = distinct_samples(spark, data_dir, ["distance_traveled"], by_lap=True)
+    df = distinct_samples(spark, data_dir, ["distance_traveled"])
     return fx.lap_distance(df).select(*KEY, "lap_dist_m", "lap_dist_pct")
 
 
@@ -58,7 +59,7 @@ SELECT session_id, sample_idx, lap_dist_m, lap_dist_pct FROM d
 
 def lap_time_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent of the lap clock elapsed, with speed and pedals, to overlay laps."""
-    df = distinct_samples(spark, data_dir, ["current_lap_time", "speed", "acceleration", "brake"], by_lap=True)
+    df = distinct_samples(spark, data_dir, ["current_lap_time", "speed", "acceleration", "brake"])
     return fx.lap_time_progress(df).select(
         *KEY,
         "lap_number",
@@ -81,8 +82,8 @@ FROM r WINDOW w AS (PARTITION BY session_id, lap_number)
 
 def speed_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate of speed change since the previous sample of the lap, clipped to ±500 km/h/s."""
-    df = distinct_samples(spark, data_dir, ["since_last_ns", "speed"], by_lap=True)
-    return fx.speed_delta(df).select(*KEY, "dt_s", "speed_delta_kmh_s")
+    df = lap_frames(distinct_samples(spark, data_dir, ["since_last_ns", "speed"], by_lap=True), before=1, after=0)
+    return primary(fx.speed_delta(df)).select(*KEY, "dt_s", "speed_delta_kmh_s")
 
 
 SPEED_DELTA_SQL = f"""
@@ -107,7 +108,7 @@ _HANDLING_COLS = (
 
 def handling_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Understeer, wheel spin, wheel lock and tire temperature balance of every racing sample."""
-    df = distinct_samples(spark, data_dir, _HANDLING_COLS, by_lap=True)
+    df = distinct_samples(spark, data_dir, _HANDLING_COLS)
     df = fx.tire_degradation(fx.tire_temp_features(fx.handling_indices(df)))
     return df.select(
         *KEY,
@@ -137,9 +138,9 @@ FROM h
 def rolling_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 120-row statistics within each lap."""
     cols = ["speed", "acceleration", "brake", "acceleration_x"] + wheel_cols("tire_combined_slip")
-    df = distinct_samples(spark, data_dir, cols, by_lap=True)
+    df = lap_frames(distinct_samples(spark, data_dir, cols, by_lap=True), before=119, after=0)
     df = fx.rolling_features(df.withColumn("combined_slip_avg", fx.row_mean(wheel_cols("tire_combined_slip"))))
-    return df.select(
+    return primary(df).select(
         *KEY,
         "roll_speed_mean",
         "roll_speed_std",
@@ -166,7 +167,7 @@ _DELTA_COLS = ["distance_traveled", "current_lap_time"]
 
 
 def _delta_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = distinct_samples(spark, data_dir, _DELTA_COLS, by_lap=True)
+    df = distinct_samples(spark, data_dir, _DELTA_COLS)
     return fx.delta_time(fx.lap_distance(df))
 
 
@@ -187,7 +188,7 @@ def reference_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median lap clock of each session's fastest lap per lap-distance bin."""
     from laptrace.operators.laps import fastest_lap, lap_time_table
 
-    df = fx.lap_distance(distinct_samples(spark, data_dir, _DELTA_COLS, by_lap=True))
+    df = fx.lap_distance(distinct_samples(spark, data_dir, _DELTA_COLS))
     binned = fx.lap_bins(df)
     best = fastest_lap(lap_time_table(df)).select("session_id", "best_lap_number")
     return fx.reference_profile(binned, best).select("session_id", "lap_bin_200", "best_lap_number", "ref_time_s")

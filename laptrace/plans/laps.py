@@ -180,7 +180,7 @@ def fuel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from laptrace.functions.expressions import rounded
     from laptrace.operators.features import lap_distance
 
-    df = lap_distance(distinct_samples(spark, data_dir, ["distance_traveled", "fuel"], by_lap=True))
+    df = lap_distance(distinct_samples(spark, data_dir, ["distance_traveled", "fuel"]))
     return (
         df.filter(F.col("lap_dist_pct").isNotNull())
         .groupBy("session_id", "lap_number", F.round("lap_dist_pct").cast("int").alias("dist_pct"))

@@ -375,7 +375,7 @@ def difficulty_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apexes of each session's first racing lap with their corner number's tier."""
     from laptrace.operators.features import lap_distance
 
-    df = distinct_samples(spark, data_dir, ["speed", "position_x", "position_z", "distance_traveled"], by_lap=True)
+    df = distinct_samples(spark, data_dir, ["speed", "position_x", "position_z", "distance_traveled"])
     apexes = corner_ops.apex_positions(lap_distance(df), corner_ops.detect_corners(df))
     first = apexes.groupBy("session_id").agg(F.min("lap_number").alias("lap_number"))
     tiers = _tiers(spark, data_dir).select("session_id", "corner_num", "difficulty")

@@ -13,7 +13,7 @@ from laptrace.sources.samples import distinct_samples
 
 def _distance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = _ROW_COLS + ["distance_traveled", "current_lap_time"]
-    df = distinct_samples(spark, data_dir, cols, by_lap=True)
+    df = distinct_samples(spark, data_dir, cols)
     return fx.sample_features(fx.lap_distance(df))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from laptrace.operators import corners as corner_ops
 from laptrace.operators import pipeline
+from laptrace.operators.lapframes import lap_frames
 from laptrace.session import shared_dir
 from laptrace.sources.samples import (
     KEY,
@@ -93,11 +94,12 @@ def analysis_tables_save(spark: SparkSession, data_dir: str, database: str = "la
     location = shared_dir(spark, f"warehouse/{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     feats = written(spark, feature_rows(spark, data_dir), f"tables/features_{_tag(data_dir)}", ["session_id"])
-    corner_df = distinct_samples(
-        spark,
-        data_dir,
-        ["speed", "distance_traveled", "acceleration_x", "brake", "acceleration"],
-        by_lap=True,
+    corner_df = lap_frames(
+        distinct_samples(
+            spark, data_dir, ["speed", "distance_traveled", "acceleration_x", "brake", "acceleration"], by_lap=True
+        ),
+        before=60,
+        after=60,
     )
     tables = {
         "telemetry": feats.select("session_id", "sample_idx", *pipeline.FEATURE_COLUMNS),

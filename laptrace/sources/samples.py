@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from laptrace.functions.expressions import WHEELS, nan_to_null, wheel_cols
 
 KEY = ["session_id", "sample_idx"]
+# Block of consecutive sample indices used to spread a lap over tasks.
+INDEX_BUCKET = 1 << 16
 LAP = ["session_id", "lap_number"]
 
 _D = T.DoubleType()
@@ -115,9 +117,11 @@ def distinct_samples(
     prunes the rest.  Resent packets share their key and are exact copies,
     so one row per ``(session_id, sample_idx)`` is kept.
 
-    With ``by_lap=True`` the rows are hash-partitioned by lap once and the
-    duplicates are removed inside those partitions; every later per-lap window,
-    grouped map or lap aggregate then reuses that single exchange.
+    With ``by_lap=True`` the rows are hash-partitioned by lap and block of
+    sample indices (``_bucket``) and the repeats are removed inside those
+    partitions, so ranking rows within their lap (``lapframes.positioned``)
+    needs no further exchange, while a long lap still spreads over many
+    tasks.
     """
     keep = list(dict.fromkeys(KEY + ["lap_number"] + list(columns or SAMPLE_COLUMNS)))
     df = read_samples(spark, samples_path(data_dir)).select(*keep)
@@ -125,7 +129,8 @@ def distinct_samples(
         df = df.filter(F.col("lap_number") >= 1)
     df = nan_as_null(df)
     if by_lap:
-        return df.repartition(*LAP).dropDuplicates(["session_id", "lap_number", "sample_idx"])
+        df = df.withColumn("_bucket", F.floor(F.col("sample_idx") / INDEX_BUCKET))
+        return df.repartition(*LAP, "_bucket").dropDuplicates(["session_id", "lap_number", "_bucket", "sample_idx"])
     return df.dropDuplicates(KEY)
 
 

@@ -92,3 +92,32 @@ def test_equal_width_bin_right_closed(spark):
 def test_constant_column_single_bin(spark):
     df = spark.createDataFrame([(1, 3.0), (1, 3.0)], "session_id long, x double")
     assert {r.b for r in fx.equal_width_bin(df, "x", 20, "b").collect()} == {0}
+
+
+def test_chunked_frames_equal_whole_lap_windows(spark, sf_dir):
+    """Tiny chunks and index blocks force halos at every edge; results must equal whole-lap windows."""
+    from laptrace.operators import corners as corner_ops
+    from laptrace.operators.lapframes import lap_frames, primary
+    from laptrace.sources.samples import distinct_samples
+
+    cols = ["since_last_ns", "speed", "acceleration", "brake", "acceleration_x", "tire_combined_slip_front_left",
+            "tire_combined_slip_front_right", "tire_combined_slip_rear_left", "tire_combined_slip_rear_right"]
+    base = distinct_samples(spark, sf_dir, cols).withColumn(
+        "combined_slip_avg", row_mean(["tire_combined_slip_front_left", "tire_combined_slip_front_right",
+                                       "tire_combined_slip_rear_left", "tire_combined_slip_rear_right"]))
+    apexes = corner_ops.detect_corners(base)
+
+    def run(df):
+        df = fx.rolling_features(fx.speed_delta(df), window=5)
+        from laptrace.config import CornerParams
+
+        df = corner_ops.label_corner_windows(df, apexes, CornerParams(half_width=3))
+        return primary(df).select("session_id", "sample_idx", "speed_delta_kmh_s", "roll_speed_mean", "roll_speed_std",
+                                  "roll_brake_max", "corner_id")
+
+    whole = run(base).toPandas().sort_values(["session_id", "sample_idx"]).reset_index(drop=True)
+    framed = lap_frames(base, before=4, after=3, rows_per_chunk=7, bucket=F.floor(F.col("sample_idx") / 5))
+    chunked = run(framed).toPandas().sort_values(["session_id", "sample_idx"]).reset_index(drop=True)
+    assert len(whole) == len(chunked)
+    pd_testing = __import__("pandas").testing
+    pd_testing.assert_frame_equal(whole, chunked, check_exact=False, rtol=1e-9, atol=1e-9)
