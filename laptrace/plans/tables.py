@@ -108,7 +108,8 @@ def analysis_tables_save(spark: SparkSession, data_dir: str, database: str = "la
     }
     counts = []
     for name, df in tables.items():
-        df.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+        # Tables live at fixed paths in the shared folder, so a new session replaces the files of an earlier one.
+        df.write.mode("overwrite").option("path", f"{location}/{name}").saveAsTable(f"{database}.{name}")
         counts.append(spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
         ))
