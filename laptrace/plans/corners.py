@@ -9,6 +9,7 @@ from laptrace.functions.expressions import wheel_cols
 from laptrace.operators import corners as ops
 from laptrace.operators import features as fx
 from laptrace.operators.lapframes import lap_frames, primary
+from laptrace.session import source_tag
 from laptrace.sources.samples import distinct_samples
 from laptrace.sources.tables import written
 
@@ -48,7 +49,7 @@ def corner_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corner_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect corners and write the corner table; returns the stored table."""
-    return written(spark, corner_rows(spark, data_dir), "corners")
+    return written(spark, corner_rows(spark, data_dir), f"corners_{source_tag(data_dir)}")
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from laptrace.operators import laps as lap_ops
 from laptrace.operators import sessions as ops
 from laptrace.plans.sql_parts import clean_cte
-from laptrace.session import shared_dir
+from laptrace.session import shared_dir, source_tag
 from laptrace.sources.samples import distinct_samples
 from laptrace.sources.tables import read_table, write_parquet
 
@@ -53,8 +53,14 @@ def manifest_upsert(spark: SparkSession, incoming: DataFrame, table: str) -> Dat
 
 
 def session_manifest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the manifests into the shared session dimension and return it."""
-    return manifest_upsert(spark, read_table(spark, data_dir, "sessions"), shared_dir(spark, "tables/session_dim"))
+    """Upsert the manifests into the session dimension of this source and return it.
+
+    The dimension lives in the shared folder under a name derived from
+    ``data_dir``, so each source keeps its own dimension and rerunning merges
+    into it.
+    """
+    table = shared_dir(spark, f"tables/session_dim_{source_tag(data_dir)}")
+    return manifest_upsert(spark, read_table(spark, data_dir, "sessions"), table)
 
 
 SESSION_MANIFEST_UPSERT_SQL = f"WITH {_LATEST} SELECT {', '.join(ops.SESSION_COLUMNS)} FROM m"

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from laptrace.session import shared_dir
+from laptrace.session import shared_dir, source_tag
 from laptrace.sources.samples import samples_path
 from laptrace.streaming import samples as streams
 
@@ -21,13 +19,9 @@ def _source(data_dir: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def _tag(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def sample_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream samples into a deduplicated table; rerunning resumes from the checkpoint."""
-    base = shared_dir(spark, f"streams/ingest_{_tag(data_dir)}")
+    base = shared_dir(spark, f"streams/ingest_{source_tag(data_dir)}")
     q = streams.start_ingest(spark, _source(data_dir), f"{base}/table", f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/table").select("session_id", "sample_idx", "lap_number", "received_at")
@@ -35,7 +29,7 @@ def sample_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_lap_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream samples into a per-lap board of lap times and return it with the fastest laps flagged."""
-    base = shared_dir(spark, f"streams/board_{_tag(data_dir)}")
+    base = shared_dir(spark, f"streams/board_{source_tag(data_dir)}")
     q = streams.start_lap_board(spark, _source(data_dir), f"{base}/board", f"{base}/checkpoint")
     q.awaitTermination()
     return streams.read_lap_board(spark, f"{base}/board")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laptrace.operators import corners as corner_ops
 from laptrace.operators import pipeline
 from laptrace.operators.lapframes import lap_frames
-from laptrace.session import shared_dir
+from laptrace.session import shared_dir, source_tag
 from laptrace.sources.samples import (
     KEY,
     SAMPLE_COLUMNS,
@@ -23,11 +21,6 @@ from laptrace.sources.samples import (
 from laptrace.sources.tables import write_parquet, written
 
 
-def _tag(data_dir: str) -> str:
-    """Short stable name for a source folder, so stored tables of different inputs never mix."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 # ------------------------------------------------------------------ raw ingest
 
 
@@ -63,7 +56,7 @@ def raw_sample_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw samples, quarantine rejects, and store the clean table partitioned by session."""
     raw = read_samples(spark, samples_path(data_dir))
     clean, rejected = validate_samples(raw)
-    base = f"tables/ingest_{_tag(data_dir)}"
+    base = f"tables/ingest_{source_tag(data_dir)}"
     write_parquet(rejected, shared_dir(spark, f"{base}/quarantine"))
     stored = written(spark, clean, f"{base}/samples", partition_by=["session_id"])
     return stored.select(*SAMPLE_COLUMNS)
@@ -79,21 +72,21 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per-sample feature table from raw samples and store it partitioned by session."""
-    return written(spark, feature_rows(spark, data_dir), f"tables/features_{_tag(data_dir)}", ["session_id"]).select(
+    return written(spark, feature_rows(spark, data_dir), f"features_{source_tag(data_dir)}", ["session_id"]).select(
         "session_id", "sample_idx", *pipeline.FEATURE_COLUMNS
     )
 
 
 def lap_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate the feature table to one row per lap with 29 statistics and store it."""
-    return written(spark, pipeline.lap_summary(feature_rows(spark, data_dir)), f"tables/lap_summary_{_tag(data_dir)}")
+    return written(spark, pipeline.lap_summary(feature_rows(spark, data_dir)), f"lap_summary_{source_tag(data_dir)}")
 
 
 def analysis_tables_save(spark: SparkSession, data_dir: str, database: str = "laptrace") -> DataFrame:
     """Store telemetry, corners and lap_summary as catalog tables, replacing old copies; list row counts."""
     location = shared_dir(spark, f"warehouse/{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    feats = written(spark, feature_rows(spark, data_dir), f"tables/features_{_tag(data_dir)}", ["session_id"])
+    feats = written(spark, feature_rows(spark, data_dir), f"features_{source_tag(data_dir)}", ["session_id"])
     corner_df = lap_frames(
         distinct_samples(
             spark, data_dir, ["speed", "distance_traveled", "acceleration_x", "brake", "acceleration"], by_lap=True
@@ -168,7 +161,7 @@ def refresh_features(spark: SparkSession, data_dir: str, store: str) -> DataFram
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored feature table for new or changed sessions; report rows and laps per session."""
-    feats = refresh_features(spark, data_dir, shared_dir(spark, f"tables/refresh_{_tag(data_dir)}"))
+    feats = refresh_features(spark, data_dir, shared_dir(spark, f"tables/refresh_{source_tag(data_dir)}"))
     return feats.groupBy("session_id").agg(
         F.count_distinct("session_id", "sample_idx").alias("racing_rows"),
         F.count_distinct("lap_number").alias("laps"),

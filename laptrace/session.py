@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -44,3 +45,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A named folder under the shared checkpoint folder, for written intermediate tables."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}"
+
+
+def source_tag(data_dir: str) -> str:
+    """A short stable name for a source folder, so stored tables of different sources never mix."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
