@@ -27,8 +27,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, sf_dir, job, sql, key):
-    assert_frames_match(job(spark, sf_dir), run_sql(sf_dir, sql), key, rel=1e-7, abs_=1e-9)
+def test_job_matches_sql(spark, data_dir, job, sql, key):
+    assert_frames_match(job(spark, data_dir), run_sql(data_dir, sql), key, rel=1e-7, abs_=1e-9)
 
 
 def test_sample_rows_exact_count_and_repeatable(spark, sf_dir):

@@ -85,8 +85,8 @@ def _pandas_racing(sf_dir: str, cols: list[str]) -> pd.DataFrame:
     return df.sort_values(["session_id", "lap_number", "sample_idx"]).reset_index(drop=True)
 
 
-def test_detection_and_windows_match_pandas(spark, sf_dir):
-    df = _pandas_racing(sf_dir, ["speed"])
+def test_detection_and_windows_match_pandas(spark, data_dir):
+    df = _pandas_racing(data_dir, ["speed"])
     expect_apex, expect_label = [], {}
     for (s, lap), g in df.groupby(["session_id", "lap_number"]):
         kmh = g.speed.to_numpy() * 3.6
@@ -101,16 +101,23 @@ def test_detection_and_windows_match_pandas(spark, sf_dir):
             expect_label[(s, int(i))] = int(lab)
     got = sorted(
         (r.session_id, r.lap_number, r.corner_num, r.sample_idx, r.apex_pos)
-        for r in jobs.corner_detection(spark, sf_dir).collect()
+        for r in jobs.corner_detection(spark, data_dir).collect()
     )
     assert got == sorted(expect_apex)
-    labels = {(r.session_id, r.sample_idx): r.corner_id for r in jobs.corner_windows(spark, sf_dir).collect()}
+    labels = {(r.session_id, r.sample_idx): r.corner_id for r in jobs.corner_windows(spark, data_dir).collect()}
     assert labels == expect_label
 
 
-def test_corner_table_matches_pandas(spark, sf_dir):
-    df = _pandas_racing(sf_dir, ["speed", "distance_traveled", "acceleration_x", "brake", "acceleration"])
-    got = {(r.session_id, r.lap, r.corner_num): r for r in jobs.corner_table(spark, sf_dir).collect()}
+def _same(got, expected) -> bool:
+    """Equal within rounding, where a missing value (null in Spark, NaN in pandas) equals a missing value."""
+    if expected is None or np.isnan(expected):
+        return got is None or np.isnan(got)
+    return got == pytest.approx(expected)
+
+
+def test_corner_table_matches_pandas(spark, data_dir):
+    df = _pandas_racing(data_dir, ["speed", "distance_traveled", "acceleration_x", "brake", "acceleration"])
+    got = {(r.session_id, r.lap, r.corner_num): r for r in jobs.corner_table(spark, data_dir).collect()}
     n = 0
     for (s, lap), g in df.groupby(["session_id", "lap_number"]):
         g = g.reset_index(drop=True)
@@ -122,14 +129,14 @@ def test_corner_table_matches_pandas(spark, sf_dir):
             r = got[(s, lap, num)]
             n += 1
             assert r.corner_id == lap * 100 + num
-            assert r.entry_speed_kmh == pytest.approx(kmh[lo], nan_ok=True)
-            assert r.exit_speed_kmh == pytest.approx(kmh[hi], nan_ok=True)
-            assert r.apex_speed_kmh == pytest.approx(kmh[p])
-            assert r.max_lat_g == pytest.approx(np.nanmax(np.abs(g.acceleration_x.to_numpy()[lo : hi + 1])) / 9.81)
-            assert r.min_brake_entry == pytest.approx(g.brake[lo] / 255)
-            assert r.max_throttle_exit == pytest.approx(g.acceleration[hi] / 255)
+            assert _same(r.entry_speed_kmh, kmh[lo])
+            assert _same(r.exit_speed_kmh, kmh[hi])
+            assert _same(r.apex_speed_kmh, kmh[p])
+            assert _same(r.max_lat_g, np.nanmax(np.abs(g.acceleration_x.to_numpy()[lo : hi + 1])) / 9.81)
+            assert _same(r.min_brake_entry, g.brake[lo] / 255)
+            assert _same(r.max_throttle_exit, g.acceleration[hi] / 255)
             first = g.distance_traveled.dropna().iloc[0]
-            assert r.dist_m == pytest.approx(g.distance_traveled[p] - first)
+            assert _same(r.dist_m, g.distance_traveled[p] - first)
     assert n == len(got) and n > 0
 
 

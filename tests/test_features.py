@@ -27,8 +27,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, sf_dir, job, sql, key):
-    assert_frames_match(job(spark, sf_dir), run_sql(sf_dir, sql), key, rel=1e-7, abs_=1e-9)
+def test_job_matches_sql(spark, data_dir, job, sql, key):
+    assert_frames_match(job(spark, data_dir), run_sql(data_dir, sql), key, rel=1e-7, abs_=1e-9)
 
 
 def test_section_thresholds_and_priority(spark):
@@ -94,7 +94,7 @@ def test_constant_column_single_bin(spark):
     assert {r.b for r in fx.equal_width_bin(df, "x", 20, "b").collect()} == {0}
 
 
-def test_chunked_frames_equal_whole_lap_windows(spark, sf_dir):
+def test_chunked_frames_equal_whole_lap_windows(spark, data_dir):
     """Tiny chunks and index blocks force halos at every edge; results must equal whole-lap windows."""
     from laptrace.operators import corners as corner_ops
     from laptrace.operators.lapframes import lap_frames, primary
@@ -102,7 +102,7 @@ def test_chunked_frames_equal_whole_lap_windows(spark, sf_dir):
 
     cols = ["since_last_ns", "speed", "acceleration", "brake", "acceleration_x", "tire_combined_slip_front_left",
             "tire_combined_slip_front_right", "tire_combined_slip_rear_left", "tire_combined_slip_rear_right"]
-    base = distinct_samples(spark, sf_dir, cols).withColumn(
+    base = distinct_samples(spark, data_dir, cols).withColumn(
         "combined_slip_avg", row_mean(["tire_combined_slip_front_left", "tire_combined_slip_front_right",
                                        "tire_combined_slip_rear_left", "tire_combined_slip_rear_right"]))
     apexes = corner_ops.detect_corners(base)

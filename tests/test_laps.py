@@ -29,8 +29,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key,rounding", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, sf_dir, job, sql, key, rounding):
-    assert_frames_match(job(spark, sf_dir), run_sql(sf_dir, sql), key, rel=1e-7, abs_=1e-9, rounding=rounding)
+def test_job_matches_sql(spark, data_dir, job, sql, key, rounding):
+    assert_frames_match(job(spark, data_dir), run_sql(data_dir, sql), key, rel=1e-7, abs_=1e-9, rounding=rounding)
 
 
 def test_format_lap_time(spark):

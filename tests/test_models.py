@@ -13,13 +13,13 @@ from laptrace.plans import models as jobs
 from tests.conftest import assert_frames_match, run_sql
 
 
-def test_temporal_split_matches_sql(spark, sf_dir):
-    assert_frames_match(jobs.temporal_split(spark, sf_dir), run_sql(sf_dir, jobs.TEMPORAL_SPLIT_SQL),
+def test_temporal_split_matches_sql(spark, data_dir):
+    assert_frames_match(jobs.temporal_split(spark, data_dir), run_sql(data_dir, jobs.TEMPORAL_SPLIT_SQL),
                         ["session_id", "split"])
 
 
-def test_class_weights_match_sql(spark, sf_dir):
-    assert_frames_match(jobs.class_weights(spark, sf_dir), run_sql(sf_dir, jobs.CLASS_WEIGHTS_SQL), ["track_section"])
+def test_class_weights_match_sql(spark, data_dir):
+    assert_frames_match(jobs.class_weights(spark, data_dir), run_sql(data_dir, jobs.CLASS_WEIGHTS_SQL), ["track_section"])
 
 
 def _standardized_train(spark, sf_dir):

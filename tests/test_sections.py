@@ -28,7 +28,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, sf_dir, job, sql, key):
-    # Rounded outputs may differ by one unit in the last place where the engines break a decimal tie.
-    assert_frames_match(job(spark, sf_dir), run_sql(sf_dir, sql), key, rel=1e-7, abs_=1e-9,
-                        rounding={c: 5 for c in []})
+def test_job_matches_sql(spark, data_dir, job, sql, key):
+    assert_frames_match(job(spark, data_dir), run_sql(data_dir, sql), key, rel=1e-7, abs_=1e-9)

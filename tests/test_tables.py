@@ -15,8 +15,8 @@ from laptrace.sources.samples import read_samples, samples_path
 from tests.conftest import assert_frames_match, run_sql
 
 
-def test_raw_ingest_matches_sql(spark, sf_dir):
-    assert_frames_match(tables.raw_sample_ingest(spark, sf_dir), run_sql(sf_dir, tables.RAW_SAMPLE_INGEST_SQL),
+def test_raw_ingest_matches_sql(spark, data_dir):
+    assert_frames_match(tables.raw_sample_ingest(spark, data_dir), run_sql(data_dir, tables.RAW_SAMPLE_INGEST_SQL),
                         ["session_id", "sample_idx"])
 
 
