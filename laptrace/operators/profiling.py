@@ -13,7 +13,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laptrace.functions.expressions import guarded_corr
 
 PROBS = [0.25, 0.5, 0.75]
 
@@ -228,30 +227,29 @@ def percentile_curve(values: DataFrame, by: list[str]) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, by: list[str], signals: list[str]) -> DataFrame:
-    """Pearson r for every ordered pair of signals (and each with itself), on rows where both are present."""
-    aggs = []
-    names = []
-    for i, a in enumerate(signals):
-        for b in signals[i:]:
-            if a == b:
-                r = F.when(F.regr_sxx(F.col(a), F.col(a)) != 0, F.lit(1.0))
-            else:
-                r = guarded_corr(a, b)
-            aggs.append(r.alias(f"{a}|{b}"))
-            names.append((a, b))
-    wide = df.groupBy(*by).agg(*aggs)
-    pairs = F.array(
-        *[
-            F.struct(F.lit(a).alias("signal_a"), F.lit(b).alias("signal_b"), F.col(f"`{a}|{b}`").alias("r"))
-            for a, b in names
-        ]
-        + [
-            F.struct(F.lit(b).alias("signal_a"), F.lit(a).alias("signal_b"), F.col(f"`{a}|{b}`").alias("r"))
-            for a, b in names
-            if a != b
-        ]
+    """Pearson r for every ordered pair of signals (and each with itself), on rows where both are present.
+
+    Each row is unpivoted with ``stack`` (a generator that stays in
+    generated code) into one ``(pair, x, y)`` row per unordered pair, so the
+    aggregation holds three co-moment buffers per group instead of a few
+    hundred side by side, and the partial aggregate keeps the shuffle at
+    groups x pairs rows. Both orders of each pair are emitted afterwards.
+    """
+    pairs = [(a, b) for i, a in enumerate(signals) for b in signals[i:]]
+    cells = [c for k, (a, b) in enumerate(pairs) for c in (F.lit(k), F.col(a).cast("double"), F.col(b).cast("double"))]
+    long = df.select(*by, F.stack(F.lit(len(pairs)), *cells).alias("pair", "x", "y"))
+    moments = long.groupBy(*by, "pair").agg(
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy")
     )
-    return wide.select(*by, F.explode(pairs).alias("p")).select(*by, "p.signal_a", "p.signal_b", "p.r")
+    first = F.array(*[F.lit(a) for a, _ in pairs])[F.col("pair")]
+    second = F.array(*[F.lit(b) for _, b in pairs])[F.col("pair")]
+    den = F.sqrt(F.col("sxx") * F.col("syy"))
+    same = first == second
+    r = F.when(same, F.when(F.col("sxx") != 0, F.lit(1.0))).otherwise(F.when(den != 0, F.col("sxy") / den))
+    fwd = F.struct(first.alias("signal_a"), second.alias("signal_b"), r.alias("r"))
+    rev = F.struct(second.alias("signal_a"), first.alias("signal_b"), r.alias("r"))
+    both = F.when(same, F.array(fwd)).otherwise(F.array(fwd, rev))
+    return moments.select(*by, F.inline(both)).select(*by, "signal_a", "signal_b", "r")
 
 
 def top_correlations(corr: DataFrame, target: str, k: int = 8) -> DataFrame:
