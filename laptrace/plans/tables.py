@@ -10,6 +10,8 @@ from laptrace.operators import pipeline
 from laptrace.operators.lapframes import lap_frames
 from laptrace.session import shared_dir, source_tag
 from laptrace.sources.samples import (
+    CLEAN_SAMPLE_SCHEMA,
+    INDEX_BUCKET,
     KEY,
     SAMPLE_COLUMNS,
     distinct_samples,
@@ -24,13 +26,19 @@ from laptrace.sources.tables import write_parquet, written
 # ------------------------------------------------------------------ raw ingest
 
 
-def validate_samples(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw samples into clean rows (one per key) and rejected rows with a reason.
+def validated_samples(raw: DataFrame) -> DataFrame:
+    """Raw samples with a ``reason`` column: null for the one kept row of a clean key, else why it is rejected.
 
     Required keys must be present, laps non-negative and time steps
     non-negative or null.  Exact repeats count once; a key carried by two
     different valid rows is rejected as a whole.  NaN becomes null and rumble
     flags become boolean.
+
+    Valid rows take one exchange, on the session and a block of sample
+    indices, so all copies of a key meet in one task while a long session
+    still spreads over many; a single window over the key then finds the
+    smallest and largest copy (equal only when every copy is the same row)
+    and numbers the copies.
     """
     df = parse_flags(nan_as_null(raw))
     reason = (
@@ -42,24 +50,44 @@ def validate_samples(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     df = df.withColumn("reason", reason)
     bad = df.filter(F.col("reason").isNotNull())
-    good = df.filter(F.col("reason").isNull()).drop("reason").distinct()
-    variants = F.count(F.lit(1)).over(Window.partitionBy(*KEY))
-    good = good.withColumn("_variants", variants)
-    clean = good.filter(F.col("_variants") == 1).drop("_variants")
-    conflict = good.filter(F.col("_variants") > 1).drop("_variants").withColumn(
-        "reason", F.lit("different rows share the key")
+    cols = [c for c in df.columns if c != "reason"]
+    good = (
+        df.filter(F.col("reason").isNull())
+        .withColumn("_block", F.floor(F.col("sample_idx") / INDEX_BUCKET))
+        .repartition("session_id", "_block")
+    )
+    key = Window.partitionBy("session_id", "_block", "sample_idx").orderBy("sample_idx")
+    whole = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    row = F.struct(*cols)
+    marked = good.select(
+        *cols,
+        F.min(row).over(whole).eqNullSafe(F.max(row).over(whole)).alias("_same"),
+        F.row_number().over(key).alias("_copy"),
     )
-    return clean, bad.unionByName(conflict)
+    checked = marked.filter(~F.col("_same") | (F.col("_copy") == 1)).select(
+        *cols, F.when(~F.col("_same"), F.lit("different rows share the key")).alias("reason")
+    )
+    return checked.unionByName(bad)
+
+
+def validate_samples(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw samples into clean rows (one per key) and rejected rows with a reason."""
+    v = validated_samples(raw)
+    return v.filter(F.col("reason").isNull()).drop("reason"), v.filter(F.col("reason").isNotNull())
 
 
 def raw_sample_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate raw samples, quarantine rejects, and store the clean table partitioned by session."""
-    raw = read_samples(spark, samples_path(data_dir))
-    clean, rejected = validate_samples(raw)
-    base = f"tables/ingest_{source_tag(data_dir)}"
-    write_parquet(rejected, shared_dir(spark, f"{base}/quarantine"))
-    stored = written(spark, clean, f"{base}/samples", partition_by=["session_id"])
-    return stored.select(*SAMPLE_COLUMNS)
+    """Validate raw samples, quarantine rejects, and store the clean table partitioned by session.
+
+    One pass writes both outputs: ``outcome=clean`` holds the clean table and
+    ``outcome=rejected`` the quarantine with its reasons, each partitioned by
+    session and sorted by sample index within its files.
+    """
+    v = validated_samples(read_samples(spark, samples_path(data_dir)))
+    v = v.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("rejected"))
+    path = shared_dir(spark, f"tables/ingest_{source_tag(data_dir)}")
+    write_parquet(v.sortWithinPartitions("outcome", "session_id", "sample_idx"), path, ["outcome", "session_id"])
+    return spark.read.schema(CLEAN_SAMPLE_SCHEMA).parquet(f"{path}/outcome=clean").select(*SAMPLE_COLUMNS)
 
 
 # -------------------------------------------------------------- feature tables

@@ -63,6 +63,13 @@ SAMPLE_SCHEMA = T.StructType(
 )
 
 SAMPLE_COLUMNS = [f.name for f in SAMPLE_SCHEMA.fields]
+# The same columns after cleaning, with rumble flags parsed to boolean.
+CLEAN_SAMPLE_SCHEMA = T.StructType(
+    [
+        T.StructField(f.name, T.BooleanType()) if f.name.startswith("wheel_on_rumble_strip") else f
+        for f in SAMPLE_SCHEMA.fields
+    ]
+)
 DOUBLE_COLUMNS = {f.name for f in SAMPLE_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)}
 RUMBLE_COLUMNS = wheel_cols("wheel_on_rumble_strip")
 
@@ -140,6 +147,7 @@ def racing_rows(df: DataFrame, first_lap: int = 1) -> DataFrame:
 
 
 __all__ = [
+    "CLEAN_SAMPLE_SCHEMA",
     "DOUBLE_COLUMNS",
     "KEY",
     "LAP",
