@@ -49,6 +49,6 @@ class CornerParams:
 DEFAULT_THRESHOLDS = Thresholds()
 DEFAULT_CORNERS = CornerParams()
 # Trailing rolling window length, in rows, and the number of lap-distance bins
-# used by the reference profile.
+# used by the best-lap reference profile (`reference_profile`).
 ROLLING_WINDOW = 120
 DISTANCE_BINS = 200
