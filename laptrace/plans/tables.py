@@ -20,7 +20,7 @@ from laptrace.sources.samples import (
     read_samples,
     samples_path,
 )
-from laptrace.sources.tables import write_parquet, written
+from laptrace.sources.tables import clustered, write_parquet, written
 
 
 # ------------------------------------------------------------------ raw ingest
@@ -100,7 +100,7 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per-sample feature table from raw samples and store it partitioned by session."""
-    return written(spark, feature_rows(spark, data_dir), f"features_{source_tag(data_dir)}", ["session_id"]).select(
+    return written(spark, feature_rows(spark, data_dir), f"features_{source_tag(data_dir)}", ["session_id"], "sample_idx").select(
         "session_id", "sample_idx", *pipeline.FEATURE_COLUMNS
     )
 
@@ -114,7 +114,7 @@ def analysis_tables_save(spark: SparkSession, data_dir: str, database: str = "la
     """Store telemetry, corners and lap_summary as catalog tables, replacing old copies; list row counts."""
     location = shared_dir(spark, f"warehouse/{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    feats = written(spark, feature_rows(spark, data_dir), f"features_{source_tag(data_dir)}", ["session_id"])
+    feats = written(spark, feature_rows(spark, data_dir), f"features_{source_tag(data_dir)}", ["session_id"], "sample_idx")
     corner_df = lap_frames(
         distinct_samples(
             spark, data_dir, ["speed", "distance_traveled", "acceleration_x", "brake", "acceleration"], by_lap=True
@@ -179,7 +179,7 @@ def refresh_features(spark: SparkSession, data_dir: str, store: str) -> DataFram
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        feats.write.mode("overwrite").partitionBy("session_id").parquet(table_path)
+        clustered(feats, ["session_id"], "sample_idx").write.mode("overwrite").partitionBy("session_id").parquet(table_path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     merged = seen.join(prints.select("session_id"), "session_id", "left_anti").unionByName(prints)

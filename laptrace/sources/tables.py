@@ -24,14 +24,41 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
-def written(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+# Sample indices per file when a partitioned table spreads one partition value over tasks.
+WRITE_BLOCK_ROWS = 1 << 20
+
+
+def clustered(df: DataFrame, partition_by: list[str], spread_by: str | None = None) -> DataFrame:
+    """Gather rows by partition values before a partitioned write.
+
+    Rows are hash-partitioned by the partition columns (and by blocks of
+    ``spread_by``, so one large value still spreads over tasks) and sorted
+    within tasks, so each task writes one file per value it holds rather than
+    every task writing a small file for every value.
+    """
+    keys = [F.col(c) for c in partition_by]
+    order = list(partition_by)
+    if spread_by:
+        keys.append(F.floor(F.col(spread_by) / WRITE_BLOCK_ROWS))
+        order.append(spread_by)
+    return df.repartition(*keys).sortWithinPartitions(*order)
+
+
+def written(
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    partition_by: list[str] | None = None,
+    spread_by: str | None = None,
+) -> DataFrame:
     """Write ``df`` under the session's shared folder and read it back.
 
     The stored table is the result; reading it back also cuts the lineage, so
-    a lost executor recomputes nothing before the write.
+    a lost executor recomputes nothing before the write.  A partitioned table
+    is ``clustered`` first.
     """
     path = shared_dir(spark, f"tables/{name}")
-    write_parquet(df, path, partition_by)
+    write_parquet(clustered(df, partition_by, spread_by) if partition_by else df, path, partition_by)
     return spark.read.parquet(path)
 
 
