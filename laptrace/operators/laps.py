@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laptrace.config import DEFAULT_THRESHOLDS, GRAVITY, MS_TO_KMH, PEDAL_MAX, Thresholds
-from laptrace.functions.expressions import format_lap_time, rounded, row_mean, wheel_cols
+from laptrace.functions.expressions import format_lap_time, guarded_corr, rounded, row_mean, wheel_cols
 
 LAP_KEYS = ["session_id", "lap_number"]
 
@@ -188,3 +188,34 @@ RADAR_METRICS = ["speed_avg_kmh", "pct_full_throttle", "max_lat_g", "tire_temp_a
 def lap_radar(df: DataFrame) -> DataFrame:
     """Radar chart data: the six lap metrics scaled to 0..1 within each session."""
     return minmax_normalize(lap_radar_metrics(df), RADAR_METRICS, ["session_id"]).select(*LAP_KEYS, *RADAR_METRICS)
+
+
+def stint_degradation(df: DataFrame) -> DataFrame:
+    """Per session: how lap time, tire temperature and fuel drift from lap to lap.
+
+    A first partially aggregated pass gives each lap's time (largest lap
+    clock), mean tire temperature (rows averaged over their present wheels)
+    and fuel used; a second, per session, fits least-squares slopes against
+    lap number with ``regr_slope``.  Lap time rising while the tires heat up
+    points at tire wear; lap time falling at a steady fuel burn points at a
+    lighter car.  A slope needs two laps with values and distinct lap
+    numbers, else it is null.  A partial final lap counts like any other.
+    Only one row per lap crosses the second shuffle.
+    """
+    order = F.when(F.col("fuel").isNotNull(), F.col("sample_idx"))
+    laps = df.groupBy(*LAP_KEYS).agg(
+        F.max("current_lap_time").alias("lap_time_s"),
+        F.avg(row_mean(wheel_cols("tire_temp"))).alias("tire_temp_c"),
+        ((F.min_by("fuel", order) - F.max_by("fuel", order)) * 100).alias("fuel_used_pct"),
+    )
+    n = F.col("lap_number").cast("double")
+    t = F.col("lap_time_s")
+    return laps.groupBy("session_id").agg(
+        F.count(t).alias("timed_laps"),
+        F.min(t).alias("best_lap_time_s"),
+        F.max_by(t, F.when(t.isNotNull(), F.col("lap_number"))).alias("last_lap_time_s"),
+        F.regr_slope(t, n).alias("lap_time_slope_s"),
+        F.regr_slope(F.col("tire_temp_c"), n).alias("tire_temp_slope_c"),
+        F.avg("fuel_used_pct").alias("fuel_per_lap_pct"),
+        guarded_corr("lap_time_s", "tire_temp_c").alias("time_temp_corr"),
+    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laptrace.operators import laps as ops
-from laptrace.plans.sql_parts import LAP_DISTANCE_CTE, SLIP, TEMP, clean_cte
+from laptrace.plans.sql_parts import LAP_DISTANCE_CTE, SLIP, TEMP, clean_cte, guarded_corr
+from laptrace.functions.expressions import wheel_cols
 from laptrace.sources.samples import distinct_samples
 
 _LAP_COLS = ["sample_idx", "current_lap_time", "current_race_time", "speed", "fuel", "acceleration", "brake"]
@@ -193,3 +194,30 @@ WITH {clean_cte(columns=['session_id', 'sample_idx', 'lap_number', 'distance_tra
 SELECT session_id, lap_number, CAST(round(lap_dist_pct) AS INTEGER) AS dist_pct, round(avg(fuel * 100), 3) AS fuel_level_pct
 FROM d WHERE lap_dist_pct IS NOT NULL GROUP BY session_id, lap_number, CAST(round(lap_dist_pct) AS INTEGER)
 """
+
+
+def stint_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: lap-time and tire-temperature slopes over lap number, fuel per lap, and their correlation."""
+    return ops.stint_degradation(distinct_samples(spark, data_dir, ["current_lap_time", "fuel", *wheel_cols("tire_temp")]))
+
+
+_STINT_COLS = ["session_id", "sample_idx", "lap_number", "current_lap_time", "fuel", *wheel_cols("tire_temp")]
+STINT_DEGRADATION_SQL = f"""
+WITH {clean_cte(columns=_STINT_COLS)},
+l AS (
+  SELECT session_id, lap_number, max(current_lap_time) AS lap_time_s, avg({TEMP}) AS tire_temp_c,
+    (arg_min(fuel, sample_idx) FILTER (WHERE fuel IS NOT NULL)
+     - arg_max(fuel, sample_idx) FILTER (WHERE fuel IS NOT NULL)) * 100 AS fuel_used_pct
+  FROM r GROUP BY 1, 2)
+SELECT session_id,
+  count(lap_time_s) AS timed_laps,
+  min(lap_time_s) AS best_lap_time_s,
+  arg_max(lap_time_s, lap_number) FILTER (WHERE lap_time_s IS NOT NULL) AS last_lap_time_s,
+  CASE WHEN var_pop(CAST(lap_number AS DOUBLE)) FILTER (WHERE lap_time_s IS NOT NULL) > 0
+       THEN regr_slope(lap_time_s, CAST(lap_number AS DOUBLE)) END AS lap_time_slope_s,
+  CASE WHEN var_pop(CAST(lap_number AS DOUBLE)) FILTER (WHERE tire_temp_c IS NOT NULL) > 0
+       THEN regr_slope(tire_temp_c, CAST(lap_number AS DOUBLE)) END AS tire_temp_slope_c,
+  avg(fuel_used_pct) AS fuel_per_lap_pct,
+  {guarded_corr('lap_time_s', 'tire_temp_c')} AS time_temp_corr
+FROM l GROUP BY 1
+"""

@@ -25,6 +25,7 @@ CASES = [
       "gap_to_running_best_s": 3, "moving_avg_3laps_s": 3}),
     (jobs.lap_radar, jobs.LAP_RADAR_SQL, ["session_id", "lap_number"], {}),
     (jobs.fuel_profile, jobs.FUEL_PROFILE_SQL, ["session_id", "lap_number", "dist_pct"], {}),
+    (jobs.stint_degradation, jobs.STINT_DEGRADATION_SQL, ["session_id"], {}),
 ]
 
 
@@ -70,3 +71,42 @@ def test_fuel_first_minus_last_versus_range(spark):
     )
     assert ops.fuel_per_lap(df).first().fuel_used_pct == pytest.approx(10.0)
     assert ops.lap_stats(df).first().fuel_consumed_pct == pytest.approx(50.0)
+
+
+def test_stint_degradation_against_least_squares(spark):
+    import numpy as np
+
+    temps = "tire_temp_front_left double, tire_temp_front_right double, tire_temp_rear_left double, tire_temp_rear_right double"
+    schema = f"session_id long, sample_idx long, lap_number int, current_lap_time double, fuel double, {temps}"
+    rows = []
+    # Session 1: three laps; one row has a missing wheel temperature and one a missing fuel level.
+    clocks = {1: 100.0, 2: 102.5, 3: 104.0}
+    idx = 0
+    for lap, clock in clocks.items():
+        for k in range(4):
+            t = 80.0 + 5 * lap + k
+            fuel = 1.0 - 0.03 * (lap - 1) - 0.01 * k
+            rows.append((1, idx, lap, clock * (k + 1) / 4, None if (lap, k) == (2, 3) else fuel,
+                         t, None if (lap, k) == (3, 0) else t + 1, t + 2, t + 3))
+            idx += 1
+    # Session 2: one lap only, so no slope.
+    rows += [(2, 0, 1, 50.0, 0.9, 70.0, 70.0, 70.0, 70.0), (2, 1, 1, 60.0, 0.8, 72.0, 72.0, 72.0, 72.0)]
+    got = {r.session_id: r for r in ops.stint_degradation(spark.createDataFrame(rows, schema)).collect()}
+
+    lap_t, lap_temp = [], []
+    for lap in clocks:
+        rs = [r for r in rows if r[0] == 1 and r[2] == lap]
+        lap_t.append(max(r[3] for r in rs))
+        lap_temp.append(np.mean([np.mean([v for v in r[5:] if v is not None]) for r in rs]))
+    laps = np.array(list(clocks), dtype=float)
+    s1 = got[1]
+    assert s1.timed_laps == 3 and s1.best_lap_time_s == 100.0 and s1.last_lap_time_s == 104.0
+    assert s1.lap_time_slope_s == pytest.approx(np.polyfit(laps, lap_t, 1)[0])
+    assert s1.tire_temp_slope_c == pytest.approx(np.polyfit(laps, lap_temp, 1)[0])
+    assert s1.time_temp_corr == pytest.approx(np.corrcoef(lap_t, lap_temp)[0, 1])
+    # Fuel used per lap: first minus last present level, in percent.
+    used = [(1.0 - 0.03 * (lap - 1)) - (1.0 - 0.03 * (lap - 1) - 0.01 * (2 if lap == 2 else 3)) for lap in clocks]
+    assert s1.fuel_per_lap_pct == pytest.approx(np.mean(used) * 100)
+    s2 = got[2]
+    assert s2.timed_laps == 1 and s2.lap_time_slope_s is None and s2.tire_temp_slope_c is None
+    assert s2.time_temp_corr is None
