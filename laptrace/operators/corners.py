@@ -152,7 +152,8 @@ def corner_catalog(df: DataFrame, apexes: DataFrame, params: CornerParams = DEFA
     frame = chunk_window(df).rowsBetween(-hw, hw)
     v = F.col("speed") * MS_TO_KMH
     present = F.when(F.col("distance_traveled").isNotNull(), F.col("sample_idx"))
-    tagged = with_lap_values(_with_apex(df, apexes, params.id_base), F.min_by("distance_traveled", present).alias("_d0"))
+    # The lap's start distance comes before the apex join, so detection feeds the plan once.
+    tagged = _with_apex(with_lap_values(df, F.min_by("distance_traveled", present).alias("_d0")), apexes, params.id_base)
     if "_primary" in tagged.columns:
         tagged = tagged.withColumn("_apex_id", F.when(F.col("_primary"), F.col("_apex_id")))
     rows = tagged.select(
