@@ -22,7 +22,7 @@ from laptrace.config import (
     STEER_MAX,
     Thresholds,
 )
-from laptrace.operators.lapframes import chunk_window, with_lap_values
+from laptrace.operators.lapframes import chunk_window, is_chunked, with_lap_values
 from laptrace.functions.expressions import (
     clip,
     row_mean,
@@ -288,7 +288,9 @@ def delta_time(df: DataFrame, bins: int = DISTANCE_BINS, best: DataFrame | None
     on ``(session_id, lap_bin_200)``.
     """
     t = F.col("t")
-    laps = df.groupBy(*LAP_KEYS).agg(
+    # Halo copies of a chunked lap frame take no part in the aggregates.
+    own = F.col("_primary") if is_chunked(df) else F.lit(True)
+    laps = df.filter(own).groupBy(*LAP_KEYS).agg(
         F.max("current_lap_time").alias("t"),
         F.min("lap_dist_pct").alias("lo"),
         F.max("lap_dist_pct").alias("hi"),
@@ -310,7 +312,8 @@ def delta_time(df: DataFrame, bins: int = DISTANCE_BINS, best: DataFrame | None
     binned = df.join(sess, "session_id", "left").withColumn("lap_bin_200", b.cast("int"))
     ref = (
         binned.filter(
-            (F.col("lap_number") == F.col("best_lap_number"))
+            own
+            & (F.col("lap_number") == F.col("best_lap_number"))
             & F.col("current_lap_time").isNotNull()
             & F.col("lap_bin_200").isNotNull()
         )

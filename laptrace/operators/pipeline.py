@@ -59,9 +59,11 @@ def build_features(
     df = fx.speed_delta(df, t.speed_delta_limit)
     df = fx.tire_degradation(df)
     df = fx.rolling_features(df)
+    # Delta time joins lap and bin aggregates back onto the rows; doing it
+    # before the corner labels keeps the apex scan to one pass.
+    df = fx.delta_time(df)
     apexes = corner_ops.detect_corners(samples, corners)
     df = primary(corner_ops.label_corner_windows(df, apexes, corners))
-    df = fx.delta_time(df)
     cols = ["session_id", "sample_idx", *FEATURE_COLUMNS] + (["lap_bin_200"] if keep_bins else [])
     return df.select(*cols)
 
