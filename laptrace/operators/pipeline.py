@@ -68,6 +68,16 @@ def build_features(
     return df.select(*cols)
 
 
+def lap_summary_from_samples(samples: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """``lap_summary`` straight from distinct samples.
+
+    The lap statistics need only row-level features and the lap's start
+    distance, so the windowed features, corner scan and delta time of the
+    full feature table are skipped.
+    """
+    return lap_summary(fx.lap_distance(fx.sample_features(samples, t)), t)
+
+
 def lap_summary(features: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One row per lap with 29 lap statistics (and ``session_id``) from the feature table."""
     n = F.count(F.lit(1))

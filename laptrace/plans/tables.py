@@ -107,7 +107,8 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lap_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate the feature table to one row per lap with 29 statistics and store it."""
-    return written(spark, pipeline.lap_summary(feature_rows(spark, data_dir)), f"lap_summary_{source_tag(data_dir)}")
+    samples = distinct_samples(spark, data_dir, pipeline.RAW_FEATURE_INPUTS)
+    return written(spark, pipeline.lap_summary_from_samples(samples), f"lap_summary_{source_tag(data_dir)}")
 
 
 def analysis_tables_save(spark: SparkSession, data_dir: str, database: str = "laptrace") -> DataFrame:
