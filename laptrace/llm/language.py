@@ -24,6 +24,7 @@ from laptrace.llm.textbytes import chunks, mix
 
 GRAM = 4
 CELL_BITS = 20
+CHUNK_BYTES = 1 << 20  # each byte of a chunk takes about 100 bytes of working memory
 TRAIN_DOCS = 3000
 #: An n-gram belongs to a language if it makes up this share of the language's n-grams.
 LEAST_SHARE = 1 / 30_000
@@ -85,7 +86,7 @@ def train_filter(labelled: DataFrame, train_docs: int = TRAIN_DOCS) -> LanguageF
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = np.array(batch.column("lang").to_pylist(), object)
-            for chunk in chunks(_padded(batch.column("text"))):
+            for chunk in chunks(_padded(batch.column("text")), CHUNK_BYTES):
                 grams, rows = _grams(chunk.data, chunk.offsets)
                 own = names[chunk.first : chunk.first + chunk.rows]
                 for name in sorted(set(own)):
@@ -117,7 +118,7 @@ def identify(texts: pa.Array, model: LanguageFilter) -> tuple[list[str], np.ndar
     """
     names, scores = [], []
     has_letter = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-    for chunk in chunks(_padded(texts)):
+    for chunk in chunks(_padded(texts), CHUNK_BYTES):
         grams, rows = _grams(chunk.data, chunk.offsets)
         first, second = _cells(grams)
         total = np.maximum(np.bincount(rows, minlength=chunk.rows), 1)
