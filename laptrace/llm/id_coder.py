@@ -231,7 +231,7 @@ def decode(blob: bytes) -> np.ndarray:
         grid[step, : len(now)] = now
         for which, _ in _settle(low, width):
             at = used.take(which)
-            value[which] = value.take(which) << np.uint64(16) | flat.take(at + which * code.shape[1])
+            value[which] = value.take(which) << np.uint64(16) | flat.take(at + which * code.shape[1], mode="clip")
             used[which] = at + 1
     ids = np.ascontiguousarray(grid.T).reshape(-1)[: (lanes - 1) * BLOCK + counts[-1]].astype("<u4")
     for lane, crc in enumerate(sums):

@@ -225,5 +225,7 @@ def find_personal_data(docs: DataFrame, accept: float = ACCEPT) -> DataFrame:
     good = F.array(*[F.lit(int(p)) for p in np.flatnonzero(train_classifier(counts) >= accept)]).cast("array<int>")
     strict = F.filter("spans", lambda s: s["strict"])
     kept = F.filter("spans", lambda s: s["strict"] | F.array_contains(good, s["pattern"]))
-    number = [F.size(F.filter(strict, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    kinds = F.transform(strict, lambda s: s["kind"])
+    number = [F.size(F.array_remove(kinds, k)) for k in range(len(KINDS))]
+    number = [(F.size(kinds) - n).cast("long").alias(f"n_{name}") for n, name in zip(number, KINDS)]
     return found.select("doc_id", *number, _listed(strict).alias("base_spans"), _listed(kept).alias("spans"))

@@ -26,13 +26,13 @@ from laptrace.llm import id_coder
 from laptrace.llm.textbytes import chunks
 
 END_ID = 2
-SEGMENT_IDS = 1_500_000
+SEGMENT_IDS = 1_000_000
 _SEGMENTS = "part int, segment int, n_ids bigint, doc_ids binary, lengths binary, code binary"
 _PER_CALL = 1 << 14
 
-#: Ids of words that this worker has met, for one tokenizer; emptied beyond a fixed number of words.
+#: Ids of the first words that this worker met, among them the frequent ones, for one tokenizer.
 _WORD_IDS: dict[str, bytes] = {}
-_REMEMBERED = 1_000_000
+_REMEMBERED = 100_000
 
 
 @lru_cache(maxsize=1)
@@ -50,14 +50,14 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.nda
     words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     flat = words.flatten().dictionary_encode()
     distinct = flat.dictionary.to_pylist()
-    if len(_WORD_IDS) > _REMEMBERED:
-        _WORD_IDS.clear()
-    new = [w for w in distinct if w not in _WORD_IDS]
+    new, fresh = [w for w in distinct if w not in _WORD_IDS], {}
     for k in range(0, len(new), _PER_CALL):
         part = new[k : k + _PER_CALL]
         for word, e in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-            _WORD_IDS[word] = array("H", e.ids).tobytes()
-    codes = [_WORD_IDS[w] for w in distinct]
+            fresh[word] = array("H", e.ids).tobytes()
+    codes = [fresh[w] if w in fresh else _WORD_IDS[w] for w in distinct]
+    if len(_WORD_IDS) < _REMEMBERED:
+        _WORD_IDS.update(fresh)
     sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 2
     parts = np.frombuffer(b"".join(codes), np.uint16)
     at = flat.indices.to_numpy(zero_copy_only=False).astype(np.int64)
