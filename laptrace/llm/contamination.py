@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laptrace.llm.staging import staged
-from laptrace.llm.textbytes import chunks, mix, word_hashes
+from laptrace.llm.textbytes import chunks, for_python, mix, word_hashes
 
 MASKS = ("10100111", "11001011", "11010101", "11100011")
 SPAN = 8
@@ -113,7 +113,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         good[maybe] = (table[second[maybe] >> 3] >> (second[maybe] & 7)) & 1
         return good
 
-    hits = docs.select("doc_id", "text").mapInArrow(_scan(passes, "doc_id"), _SCHEMA)
+    hits = for_python(docs.select("doc_id", "text")).mapInArrow(_scan(passes, "doc_id"), _SCHEMA)
     item = seeds.select("seed", F.col("id").alias("item_id"), F.col("n_words").alias("item_words"), F.col("around").alias("wanted"))
     same = F.zip_with("around", "wanted", lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
     # A window counts only where both texts have all its words.

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laptrace.llm.columns import restored, set_aside
-from laptrace.llm.textbytes import chunks, mix
+from laptrace.llm.textbytes import chunks, for_python, mix
 
 GRAM = 4
 CELL_BITS = 20
@@ -74,7 +74,7 @@ def train_filter(labelled: DataFrame, train_docs: int = TRAIN_DOCS) -> LanguageF
     of their ids.  At most ``1 / LEAST_SHARE`` n-grams of a language can be
     frequent enough to reach the driver.
     """
-    labelled = labelled.where("lang is not null")
+    labelled = for_python(labelled).where("lang is not null")
     counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(counts)
     cells = np.zeros((max(-(-len(languages) // 64), 1), 1 << CELL_BITS), np.uint64)
@@ -147,7 +147,7 @@ def with_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
         names, scores = identify(pa.array(text, pa.large_string(), from_pandas=True), shared.value)
         return pd.DataFrame({"lang_pred": names, "lang_score": scores})
 
-    judged = docs.select(*set_aside(docs), judge("text").alias("judged"))
+    judged = for_python(docs).select(*set_aside(docs), judge("text").alias("judged"))
     return judged.select(*restored(docs, ("lang_pred", "lang_score")), "judged.*")
 
 

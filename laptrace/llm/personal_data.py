@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laptrace.llm.staging import staged
+from laptrace.llm.textbytes import for_python
 
 KINDS = ("email", "ip", "card", "phone")
 VOTERS = ("format", "checksum", "gazetteer", "context")
@@ -199,7 +200,7 @@ def candidates(docs: DataFrame) -> DataFrame:
                 rows.append([(a, k, b, ok, _pattern(k, votes(text, k, a, b, ok))) for (k, a, b), ok in found])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, kind_of)], ["doc_id", "spans"])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, _CANDIDATES)
+    return for_python(docs.select("doc_id", "text")).mapInArrow(scan, _CANDIDATES)
 
 
 def _listed(spans: Column) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from laptrace.llm.components import component_labels
 from laptrace.llm.staging import staged
+from laptrace.llm.textbytes import for_python
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -62,7 +63,7 @@ def with_fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
             prints = np.fromiter((fingerprint(t.as_py(), words) for t in batch.column("text")), np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id bigint, fingerprint bigint")
+    return for_python(docs.select("doc_id", "text")).mapInArrow(scan, "doc_id bigint, fingerprint bigint")
 
 
 def _syndrome(words: np.ndarray) -> np.ndarray:

@@ -9,8 +9,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 4 << 20
+BATCH_ROWS = 1000
+
+
+def for_python(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session set to send ``BATCH_ROWS`` rows at a time to Python.
+
+    Texts can be long; Spark's usual 10,000 of them would fill the buffers of
+    an executor and of its Python workers.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return docs
 
 
 class Chunk(NamedTuple):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from laptrace.llm import id_coder
-from laptrace.llm.textbytes import chunks
+from laptrace.llm.textbytes import chunks, for_python
 
 END_ID = 2
 SEGMENT_IDS = 1_000_000
@@ -109,7 +109,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         if held:
             yield flush()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = for_python(docs).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(pack, _SEGMENTS).write.parquet(path)
 
 
