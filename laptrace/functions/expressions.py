@@ -109,8 +109,13 @@ def format_lap_time(seconds: Column | str) -> Column:
 
 
 def corner_key(lap: Column | str, corner_num: Column | str, base: int = DEFAULT_CORNERS.id_base) -> Column:
-    """Pack a lap and a corner ordinal into one id: ``lap * base + corner_num``."""
-    return _col(lap).cast("long") * base + _col(corner_num).cast("long")
+    """Pack a lap and a corner ordinal into one id: ``lap * base + corner_num``.
+
+    Raises where the ordinal reaches ``base``, since the id would name a corner of the next lap.
+    """
+    number = _col(corner_num).cast("long")
+    too_many = F.raise_error(F.concat(F.lit(f"corner ids hold fewer than {base} corners a lap; found corner "), number.cast("string")))
+    return F.when(number.isNull() | (number < base), _col(lap).cast("long") * base + number).otherwise(too_many.cast("long"))
 
 
 def corner_lap(corner_id: Column | str, base: int = DEFAULT_CORNERS.id_base) -> Column:

@@ -51,8 +51,12 @@ def build_features(
     t: Thresholds = DEFAULT_THRESHOLDS,
     corners: CornerParams = DEFAULT_CORNERS,
     keep_bins: bool = False,
+    with_corners: bool = True,
 ) -> DataFrame:
-    """Per-sample feature table: the two keys and ``FEATURE_COLUMNS`` (plus ``lap_bin_200`` if asked)."""
+    """Per-sample feature table: the two keys and ``FEATURE_COLUMNS`` (plus ``lap_bin_200`` if asked).
+
+    Without corners the apex scan is skipped and ``corner_id`` left out.
+    """
     framed = lap_frames(samples, before=max(ROLLING_WINDOW - 1, corners.half_width), after=corners.half_width)
     df = fx.sample_features(framed, t)
     df = fx.lap_distance(df)
@@ -62,9 +66,10 @@ def build_features(
     # Delta time joins lap and bin aggregates back onto the rows; doing it
     # before the corner labels keeps the apex scan to one pass.
     df = fx.delta_time(df)
-    apexes = corner_ops.detect_corners(samples, corners)
-    df = primary(corner_ops.label_corner_windows(df, apexes, corners))
-    cols = ["session_id", "sample_idx", *FEATURE_COLUMNS] + (["lap_bin_200"] if keep_bins else [])
+    if with_corners:
+        df = corner_ops.label_corner_windows(df, corner_ops.detect_corners(samples, corners), corners)
+    df = primary(df)
+    cols = ["session_id", "sample_idx", *[c for c in FEATURE_COLUMNS if with_corners or c != "corner_id"]] + (["lap_bin_200"] if keep_bins else [])
     return df.select(*cols)
 
 

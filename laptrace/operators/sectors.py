@@ -51,7 +51,7 @@ def best_sectors(df: DataFrame, n: int = 3) -> DataFrame:
     )
     w = Window.partitionBy("session_id", "sector").orderBy(F.col("t").asc_nulls_last())
     return (
-        times.join(best, ["session_id", "sector"], "inner")
+        times.join(best, ["session_id", "sector"], "left")  # a sector that no lap has timed keeps its rows
         .select(
             *LAP_KEYS,
             "sector",

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from laptrace.operators import clustering
 from laptrace.operators import corners as corner_ops
 from laptrace.operators import models as ops
+from laptrace.operators.pipeline import RAW_FEATURE_INPUTS, build_features
 from laptrace.plans import store
 from laptrace.plans.sql_parts import SECTION, clean_cte
-from laptrace.plans.tables import feature_rows
 from laptrace.session import shared_dir
 from laptrace.sources.samples import SAMPLE_COLUMNS, distinct_samples, read_samples, samples_path
 
@@ -32,9 +32,13 @@ def _raw_key(spark: SparkSession, data_dir: str) -> str:
 
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature table with the train/test split, stored once per distinct input."""
-    key = _raw_key(spark, data_dir)
-    return store.stored_table(spark, "model_input", key, lambda: ops.temporal_split(feature_rows(spark, data_dir)))
+    """Feature table without corner labels, with the train/test split, stored once per distinct input."""
+
+    def build() -> DataFrame:
+        samples = distinct_samples(spark, data_dir, RAW_FEATURE_INPUTS, by_lap=True)
+        return ops.temporal_split(build_features(samples, with_corners=False))
+
+    return store.stored_table(spark, "model_input_rows", _raw_key(spark, data_dir), build)
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,32 +78,64 @@ FROM c
 # ------------------------------------------------------------- classifiers
 
 
-def _classifier_data(spark: SparkSession, data_dir: str, weight: str):
-    df = ops.zero_filled(model_input(spark, data_dir), ops.CLASSIFIER_FEATURES)
-    train = df.filter(F.col("split") == "train")
-    weights = ops.class_weights(train)
-    train = ops.with_weights(train, weights, weight)
-    test = df.filter(F.col("split") == "test")
-    return train, test
+def _weighted(train: DataFrame, name: str) -> DataFrame:
+    weight = "boost_weight" if name == "boosted" else "balanced_weight"
+    return ops.with_weights(train, ops.class_weights(train), weight)
 
 
-def classifier(spark: SparkSession, data_dir: str, name: str):
-    """Fitted classifier ``name`` and the held-out rows."""
-    weight = "boost_weight" if name == "boosted" else "balanced_weight"
-    train, test = _classifier_data(spark, data_dir, weight)
-    key = store.digest(train, ["session_id", "sample_idx", "weight", *ops.CLASSIFIER_FEATURES])
+def _fit_classifier(spark: SparkSession, train: DataFrame, key: str, name: str):
     cols = ops.CLASSIFIER_FEATURES
+    weighted = _weighted(train, name)
     builders = {
-        "logistic": lambda: ops.logistic_pipeline(train, cols),
+        "logistic": lambda: ops.logistic_pipeline(weighted, cols),
         "forest": lambda: ops.forest_classifier_pipeline(cols),
         "boosted": lambda: ops.boosted_classifier_pipeline(cols),
     }
-    return store.fitted(spark, f"classifier_{name}", key, builders[name], train), test
+    return store.fitted(spark, f"classifier_{name}", key, builders[name], weighted)
+
+
+def _classifier_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, str]:
+    """Training rows, held-out rows and the digest of both."""
+    df = ops.zero_filled(model_input(spark, data_dir), ops.CLASSIFIER_FEATURES)
+    key = store.digest(df, ["session_id", "sample_idx", "split", "track_section", *ops.CLASSIFIER_FEATURES])
+    return df.filter(F.col("split") == "train"), df.filter(F.col("split") == "test"), key
+
+
+def classifier(spark: SparkSession, data_dir: str, name: str):
+    """Fitted classifier ``name`` and the held-out rows."""
+    train, test, key = _classifier_rows(spark, data_dir)
+    return _fit_classifier(spark, train, key, name), test
+
+
+def section_predictions(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
+    """Held-out rows with the section that each named classifier predicts, as ``model`` and ``pred_section``.
+
+    Each model is fitted and applied once; its predictions are stored, and all reports read them.
+    """
+    train, test, key = _classifier_rows(spark, data_dir)
+    out = None
+    for name in names:
+        def build(name: str = name) -> DataFrame:
+            return ops.predicted_sections(_fit_classifier(spark, train, key, name), test).select(
+                F.lit(name).alias("model"), "session_id", "sample_idx", "lap_number", "position_x", "position_z",
+                "track_section", "pred_section",
+            )
+
+        own = store.stored_table(spark, f"section_predictions_{name}", key, build)
+        out = own if out is None else out.unionByName(own)
+    return out
+
+
+def _reports(predictions: DataFrame, names: list[str]) -> DataFrame:
+    out = None
+    for name in names:
+        report = ops.per_class_report(predictions.filter(F.col("model") == name), name)
+        out = report if out is None else out.unionByName(report)
+    return out
 
 
 def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    model, test = classifier(spark, data_dir, name)
-    return ops.per_class_report(ops.predicted_sections(model, test), name)
+    return _reports(section_predictions(spark, data_dir, [name]), [name])
 
 
 def section_classifier_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,29 +153,16 @@ def section_classifier_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, "boosted")
 
 
-def _all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = None
-    for name in CLASSIFIERS:
-        r = _report(spark, data_dir, name)
-        out = r if out is None else out.unionByName(r)
-    return out
-
-
-def _accuracies(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = None
-    for name in CLASSIFIERS:
-        model, test = classifier(spark, data_dir, name)
-        p = ops.predicted_sections(model, test)
-        a = p.agg(F.avg((F.col("pred_section") == F.col("track_section")).cast("double")).alias("accuracy")).select(
-            F.lit(name).alias("model"), "accuracy"
-        )
-        out = a if out is None else out.unionByName(a)
-    return out
+def _compared(predictions: DataFrame) -> DataFrame:
+    right = (F.col("pred_section") == F.col("track_section")).cast("double")
+    return ops.summarize_report(
+        _reports(predictions, CLASSIFIERS), predictions.groupBy("model").agg(F.avg(right).alias("accuracy"))
+    )
 
 
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, macro and weighted F1 of each classifier on the held-out laps, with the winner by macro F1."""
-    return ops.summarize_report(_all_reports(spark, data_dir), _accuracies(spark, data_dir))
+    return _compared(section_predictions(spark, data_dir, CLASSIFIERS))
 
 
 def best_classifier_name(spark: SparkSession, data_dir: str) -> str:
@@ -148,16 +171,17 @@ def best_classifier_name(spark: SparkSession, data_dir: str) -> str:
 
 def section_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the three classifiers, save the best with its preprocessing, report per-class quality."""
-    reports = _all_reports(spark, data_dir)
-    export_models(spark, data_dir, regressors=False)
-    return reports
+    predictions = section_predictions(spark, data_dir, CLASSIFIERS)
+    best = _compared(predictions).filter("winner").select("model").first()[0]
+    model, _ = classifier(spark, data_dir, best)
+    model.write().overwrite().save(shared_dir(spark, f"models/best_{_raw_key(spark, data_dir)}/classifier"))
+    return _reports(predictions, CLASSIFIERS)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All true × predicted section cells of the best classifier on held-out rows, with row percents."""
     name = best_classifier_name(spark, data_dir)
-    model, test = classifier(spark, data_dir, name)
-    return ops.confusion_matrix(ops.predicted_sections(model, test)).select(
+    return ops.confusion_matrix(section_predictions(spark, data_dir, [name])).select(
         F.lit(name).alias("model"), "true_section", "pred_section", "count", "pct_of_true"
     )
 
@@ -179,8 +203,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_error_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out samples with map position, predicted section and whether it was right."""
-    model, test = classifier(spark, data_dir, best_classifier_name(spark, data_dir))
-    p = ops.predicted_sections(model, test)
+    p = section_predictions(spark, data_dir, [best_classifier_name(spark, data_dir)])
     return p.select(
         "session_id",
         "sample_idx",

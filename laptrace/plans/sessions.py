@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laptrace.operators import laps as lap_ops
 from laptrace.operators import sessions as ops
+from laptrace.operators.features import lap_distance
 from laptrace.plans.sql_parts import clean_cte
 from laptrace.session import shared_dir, source_tag
 from laptrace.sources.samples import distinct_samples
-from laptrace.sources.tables import read_table, write_parquet
+from laptrace.sources.tables import read_table
+from laptrace.sources.versions import latest_version, write_version
 
 
 def _manifests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,22 +36,14 @@ l AS (SELECT session_id, lap_number, max(current_lap_time) AS lap_time_s FROM r
 def manifest_upsert(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
     """Merge manifests into the session table at ``table``; one row per session, re-runnable.
 
-    The merged rows are checkpointed before the table is overwritten, so the
-    write never reads the folder it replaces, and a failed task recomputes
-    from the checkpoint rather than from a half-written table.
+    The merge is written as a new version beside the old one, so a stop at
+    any point leaves the manifests merged before in place.
     """
-    from py4j.protocol import Py4JJavaError
-
     merged = incoming.select(*ops.SESSION_COLUMNS)
-    try:
-        current = spark.read.parquet(table).select(*ops.SESSION_COLUMNS)
-        merged = merged.unionByName(current)
-    except Exception as err:  # the table does not exist yet on the first run
-        if not isinstance(err, Py4JJavaError) and "PATH_NOT_FOUND" not in str(err):
-            raise
-    best = ops.latest_manifests(merged).checkpoint(eager=True)
-    write_parquet(best, table)
-    return spark.read.parquet(table)
+    current = latest_version(spark, table)
+    if current is not None:
+        merged = merged.unionByName(current.select(*ops.SESSION_COLUMNS))
+    return write_version(ops.latest_manifests(merged), table)
 
 
 def session_manifest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,3 +140,29 @@ SELECT coalesce(a.track_id, p.track_id) AS track_id, coalesce(a.car_class, p.car
   coalesce(laps, 0) AS laps, median_lap_time_s, pct_full_throttle, pct_braking
 FROM a FULL OUTER JOIN p ON a.track_id = p.track_id AND a.car_class = p.car_class
 """
+
+
+def lap_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which laps are complete, and each session's best complete lap, so that no aborted lap passes as a record.
+
+    A lap is complete if the session goes on with a later lap, or if it
+    covers at least 90 percent of its track's length; where neither can be
+    told, ``complete`` is null.
+    """
+    samples = lap_distance(distinct_samples(spark, data_dir, ["current_lap_time", "distance_traveled"]))
+    laps = samples.groupBy("session_id", "lap_number").agg(
+        F.max("current_lap_time").alias("lap_time_s"), F.max("lap_dist_m").alias("reach")
+    )
+    lengths = _manifests(spark, data_dir).select("session_id", "track_id").join(
+        read_table(spark, data_dir, "tracks").select("track_id", "length_m"), "track_id"
+    )
+    session = Window.partitionBy("session_id")
+    covered = F.col("reach") * 100 / F.col("length_m")
+    goes_on = F.col("lap_number") < F.max("lap_number").over(session)
+    judged = laps.join(lengths, "session_id", "left").select(
+        "session_id", "lap_number", "lap_time_s", covered.alias("covered_pct"),
+        F.when(goes_on, True).otherwise(covered >= 90).alias("complete"),
+    )
+    counts = F.coalesce(F.col("complete"), F.lit(False)) & F.col("lap_time_s").isNotNull()
+    best = F.min(F.when(counts, F.struct("lap_time_s", "lap_number"))).over(session)["lap_number"]
+    return judged.withColumn("is_best", F.coalesce(counts & (F.col("lap_number") == best), F.lit(False)))

@@ -9,6 +9,7 @@ different name, so nothing stale is reused.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -45,11 +46,23 @@ def stored_table(spark: SparkSession, name: str, key: str, build: Callable[[], D
     return spark.read.parquet(path)
 
 
+def _settings(pipeline: Pipeline) -> str:
+    """All parameters of the stages, without their random ids."""
+    return repr([(type(s).__name__, sorted((p.name, str(v)) for p, v in s.extractParamMap().items())) for s in pipeline.getStages()])
+
+
 def fitted(spark: SparkSession, name: str, key: str, pipeline: Callable[[], Pipeline], train: DataFrame) -> PipelineModel:
-    """The pipeline ``name`` fitted on ``train`` (whose digest is ``key``), loaded if already saved."""
-    path = shared_dir(spark, f"models/{name}_{key}")
-    if _complete(spark, f"{path}/metadata"):
+    """The pipeline ``name`` fitted on ``train`` (whose digest is ``key``), loaded if already saved.
+
+    Other parameters give another model.  A model counts as saved once the
+    marker that is written after it exists.
+    """
+    stages = pipeline()
+    names = re.sub(r"[A-Za-z]+_[0-9a-f]{12}", "", _settings(stages))
+    path = shared_dir(spark, f"models/{name}_{key}_{hashlib.sha1(names.encode()).hexdigest()[:12]}")
+    if _complete(spark, f"{path}-saved"):
         return PipelineModel.load(path)
-    model = pipeline().fit(train)
+    model = stages.fit(train)
     model.write().overwrite().save(path)
+    spark.range(1).write.mode("overwrite").parquet(f"{path}-saved")
     return model

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from laptrace.functions.expressions import guarded_corr, row_mean
 from laptrace.operators import corners as corner_ops
 from laptrace.operators import pipeline
 from laptrace.operators.lapframes import lap_frames
@@ -21,6 +22,7 @@ from laptrace.sources.samples import (
     samples_path,
 )
 from laptrace.sources.tables import clustered, write_parquet, written
+from laptrace.sources.versions import latest_version, write_version
 
 
 # ------------------------------------------------------------------ raw ingest
@@ -158,19 +160,16 @@ def refresh_features(spark: SparkSession, data_dir: str, store: str) -> DataFram
 
     Sessions whose fingerprint is new or changed are rebuilt whole and their
     partitions overwritten (dynamic partition overwrite, so other sessions
-    are untouched); then the fingerprints are recorded.  A stop between the
-    two writes only makes the next run rebuild those sessions again, so no
+    are untouched); then the fingerprints are recorded as a new version.  A stop
+    at any point only makes the next run rebuild those sessions again, so no
     row is lost or repeated.
     """
     raw = read_samples(spark, samples_path(data_dir))
     prints = session_fingerprints(raw.select(*SAMPLE_COLUMNS)).checkpoint(eager=True)
     seen_path = f"{store}/_sessions"
     table_path = f"{store}/features"
-    try:
-        seen = spark.read.parquet(seen_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    seen = latest_version(spark, seen_path)
+    if seen is None:
         seen = spark.createDataFrame([], "session_id long, rows long, digest string")
     todo = prints.join(seen, ["session_id", "rows", "digest"], "left_anti").select("session_id")
     samples = distinct_samples(spark, data_dir, pipeline.RAW_FEATURE_INPUTS, by_lap=True).join(
@@ -184,7 +183,7 @@ def refresh_features(spark: SparkSession, data_dir: str, store: str) -> DataFram
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     merged = seen.join(prints.select("session_id"), "session_id", "left_anti").unionByName(prints)
-    write_parquet(merged.checkpoint(eager=True), seen_path)
+    write_version(merged, seen_path)
     return spark.read.parquet(table_path)
 
 
@@ -227,6 +226,22 @@ ENGINEERED = [
     "delta_time_s",
 ]
 
+# Axle means behind the handling indices, which the feature table itself does not keep.
+AXLE_MEANS = {
+    "front_slip_avg": ("tire_slip_angle_front_left", "tire_slip_angle_front_right"),
+    "rear_slip_avg": ("tire_slip_angle_rear_left", "tire_slip_angle_rear_right"),
+    "front_wheel_speed_avg": ("wheel_rotation_speed_front_left", "wheel_rotation_speed_front_right"),
+    "rear_wheel_speed_avg": ("wheel_rotation_speed_rear_left", "wheel_rotation_speed_rear_right"),
+}
+
+
+def axle_lap_means(samples: DataFrame) -> DataFrame:
+    """Per lap, the mean of each of ``AXLE_MEANS``; slip angles count by size, whichever way they point."""
+    means = {
+        name: row_mean([F.abs(c) if "slip" in c else F.col(c) for c in wheels]) for name, wheels in AXLE_MEANS.items()
+    }
+    return samples.groupBy("session_id", "lap_number").agg(*[F.round(F.avg(m), 9).alias(n) for n, m in means.items()])
+
 
 def lap_time_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session, each engineered feature's lap mean correlated with lap time, ascending.
@@ -234,14 +249,16 @@ def lap_time_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     Lap means are rounded to 9 decimals first so that summation noise does
     not make a constant feature look variable.
     """
-    from laptrace.functions.expressions import guarded_corr
-
-    feats = feature_rows(spark, data_dir)
+    feats = pipeline.build_features(
+        distinct_samples(spark, data_dir, pipeline.RAW_FEATURE_INPUTS, by_lap=True), with_corners=False
+    )
     laps = feats.groupBy("session_id", "lap_number").agg(
         F.max("current_lap_time").alias("lap_time_s"),
         *[F.round(F.avg(F.col(c).cast("double")), 9).alias(c) for c in ENGINEERED],
     )
-    long = laps.unpivot(["session_id", "lap_number", "lap_time_s"], ENGINEERED, "feature", "lap_mean")
+    axles = axle_lap_means(distinct_samples(spark, data_dir, [c for wheels in AXLE_MEANS.values() for c in wheels]))
+    laps = laps.join(axles, ["session_id", "lap_number"])
+    long = laps.unpivot(["session_id", "lap_number", "lap_time_s"], [*ENGINEERED, *AXLE_MEANS], "feature", "lap_mean")
     return (
         long.groupBy("session_id", "feature")
         .agg(guarded_corr("lap_mean", "lap_time_s").alias("r"), F.count("lap_mean").alias("laps"))
