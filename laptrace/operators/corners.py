@@ -1,12 +1,11 @@
 """Corner detection and corner reports.
 
-A corner apex is a speed valley within a lap.  Finding valleys is sequential
-within a lap (a greedy pass over candidates ordered by speed), so it runs as a
-grouped map: Spark shuffles laps to tasks and a NumPy kernel scans each lap.
-Only four columns cross into Python: the lap key, ``sample_idx`` and speed.
-Laps are bounded by their duration times the logging rate, so one group fits
-a task.  Everything after detection (windows around apexes, corner tables,
-rankings) is plain Spark.
+A corner apex is a speed valley within a lap.  Long laps are cut into blocks:
+a first grouped map scans each block with NumPy and leaves a summary of a few
+dozen numbers, a second one joins the summaries of each lap (see
+``valleys``).  Only the lap key, ``sample_idx`` and speed cross into Python.
+Everything after detection (windows around apexes, corner tables, rankings)
+is plain Spark.
 """
 
 from __future__ import annotations
@@ -18,7 +17,9 @@ from pyspark.sql import functions as F
 
 from laptrace.config import DEFAULT_CORNERS, GRAVITY, MS_TO_KMH, PEDAL_MAX, CornerParams
 from laptrace.functions.expressions import corner_key, corner_label, rounded
-from laptrace.operators.lapframes import chunk_window, primary, with_lap_values
+from laptrace.operators.lapframes import chunk_window, is_chunked, with_lap_values
+from laptrace.operators.valleys import BLOCK_FIELDS, join_blocks, scan_block
+from laptrace.sources.samples import INDEX_BUCKET
 
 LAP_KEYS = ["session_id", "lap_number"]
 
@@ -27,96 +28,53 @@ APEX_SCHEMA = (
 )
 
 
-def valley_positions(v: np.ndarray, distance: int, prominence: float) -> np.ndarray:
-    """Indices of valleys in ``v``, ascending.
-
-    1. A candidate is a point or a flat run whose nearest different neighbours
-       on both sides are strictly higher; a run gives its middle index
-       (rounded down).  Runs touching either end are not candidates.
-    2. Candidates are visited from the lowest value up (later index first on
-       ties); each kept candidate removes the not yet visited candidates fewer
-       than ``distance`` indices away.
-    3. A kept valley's prominence is the lower of the highest values met
-       walking left and right until a strictly lower value or the end, minus
-       its own value; valleys below ``prominence`` are dropped.
-    """
-    v = np.asarray(v, dtype=float)
-    n = len(v)
-    if n < 3:
-        return np.empty(0, dtype=np.int64)
-    change = np.flatnonzero(v[1:] != v[:-1]) + 1
-    starts = np.concatenate(([0], change))
-    ends = np.concatenate((change - 1, [n - 1]))
-    vals = v[starts]
-    k = len(starts)
-    if k < 3:
-        return np.empty(0, dtype=np.int64)
-    inner = np.arange(1, k - 1)
-    cand = inner[(vals[inner - 1] > vals[inner]) & (vals[inner + 1] > vals[inner])]
-    if len(cand) == 0:
-        return np.empty(0, dtype=np.int64)
-    pos = (starts[cand] + ends[cand]) // 2
-    cval = vals[cand]
-
-    if distance > 1:
-        order = np.lexsort((-pos, cval))
-        removed = np.zeros(len(pos), dtype=bool)
-        kept = []
-        for i in order:
-            if removed[i]:
-                continue
-            kept.append(i)
-            lo = np.searchsorted(pos, pos[i] - distance + 1, side="left")
-            hi = np.searchsorted(pos, pos[i] + distance - 1, side="right")
-            removed[lo:hi] = True
-        keep_idx = np.sort(np.asarray(kept, dtype=np.int64))
-        pos, cval = pos[keep_idx], cval[keep_idx]
-
-    out = []
-    for p, x in zip(pos, cval):
-        lower_left = np.flatnonzero(v[:p] < x)
-        left_start = lower_left[-1] + 1 if len(lower_left) else 0
-        lower_right = np.flatnonzero(v[p + 1 :] < x)
-        right_end = p + 1 + lower_right[0] if len(lower_right) else n
-        left_max = v[left_start:p].max() if p > left_start else x
-        right_max = v[p + 1 : right_end].max() if right_end > p + 1 else x
-        if min(left_max, right_max) - x >= prominence:
-            out.append(p)
-    return np.asarray(out, dtype=np.int64)
-
-
-def _apex_kernel(distance: int, prominence: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+def _block_kernel(distance: int, prominence: float):
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("sample_idx", kind="stable")
-        speed = pdf["speed"].to_numpy(dtype=float)
-        idx = pdf["sample_idx"].to_numpy()
-        present = ~np.isnan(speed)
-        where = np.flatnonzero(present)
-        kmh = speed[present] * MS_TO_KMH
-        found = where[valley_positions(kmh, distance, prominence)]
+        kmh = pdf["speed"].to_numpy(dtype=float) * MS_TO_KMH
+        found = scan_block(kmh, pdf["sample_idx"].to_numpy(), distance, prominence)
+        return pd.DataFrame([{"session_id": key[0], "lap_number": key[1], "block": key[2], **found}])
+
+    return run
+
+
+def _lap_kernel(distance: int):
+    def run(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
+        found = join_blocks(blocks.sort_values("block"), distance)
         return pd.DataFrame(
             {
-                "session_id": pdf["session_id"].iloc[0] if len(pdf) else pd.Series(dtype="int64"),
-                "lap_number": pdf["lap_number"].iloc[0] if len(pdf) else pd.Series(dtype="int32"),
+                "session_id": key[0],
+                "lap_number": key[1],
                 "corner_num": np.arange(1, len(found) + 1, dtype=np.int32),
-                "sample_idx": idx[found].astype(np.int64),
-                "apex_pos": found.astype(np.int32),
-                "apex_speed_kmh": speed[found] * MS_TO_KMH,
+                "sample_idx": found["idx"],
+                "apex_pos": found["pos"],
+                "apex_speed_kmh": found["speed"],
             }
         )
 
     return run
 
 
-def detect_corners(df: DataFrame, params: CornerParams = DEFAULT_CORNERS) -> DataFrame:
+def detect_corners(
+    df: DataFrame, params: CornerParams = DEFAULT_CORNERS, rows_per_block: int = INDEX_BUCKET
+) -> DataFrame:
     """One row per apex: lap, ``corner_num`` (1.. in sample order), ``sample_idx``, position, speed.
 
     ``df`` holds distinct racing samples with ``speed``.  Positions count the
-    lap's rows from 0 in ``sample_idx`` order; rows with null speed are
-    skipped by the scan but still count as positions.
+    lap's rows from 0 in ``sample_idx`` order, for the distance rule as well;
+    rows with null speed count as positions but are passed over by the scan.
+    Blocks are the chunks that ``df`` carries, else ``rows_per_block``
+    consecutive sample indices.
     """
-    slim = primary(df).select("session_id", "lap_number", "sample_idx", "speed")
-    return slim.groupBy(*LAP_KEYS).applyInPandas(_apex_kernel(params.distance, params.prominence), APEX_SCHEMA)
+    if is_chunked(df):
+        df, block = df.filter(F.col("_primary")), F.col("_chunk")
+    else:
+        block = F.floor(F.col("sample_idx") / rows_per_block)
+    keyed = df.select(*LAP_KEYS, block.cast("long").alias("block"), "sample_idx", "speed")
+    blocks = keyed.groupBy(*LAP_KEYS, "block").applyInPandas(
+        _block_kernel(params.distance, params.prominence), f"session_id long, lap_number int, block long, {BLOCK_FIELDS}"
+    )
+    return blocks.groupBy(*LAP_KEYS).applyInPandas(_lap_kernel(params.distance), APEX_SCHEMA)
 
 
 def _with_apex(df: DataFrame, apexes: DataFrame, base: int) -> DataFrame:

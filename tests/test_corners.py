@@ -8,11 +8,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from laptrace.operators.corners import valley_positions
+from laptrace.config import CornerParams
+from laptrace.operators.corners import detect_corners
+from laptrace.operators.valleys import valley_positions
 from laptrace.plans import corners as jobs
 
 
-def brute_valleys(v: list[float], distance: int, prominence: float) -> list[int]:
+def brute_valleys(speeds: list[float], distance: int, prominence: float) -> list[int]:
+    """Valley positions by the plain rules; rows without a speed (NaN) are passed over but counted."""
+    at = [i for i, x in enumerate(speeds) if x == x]
+    v = [speeds[i] for i in at]
     n = len(v)
     cands = {}
     for i in range(n):
@@ -25,8 +30,8 @@ def brute_valleys(v: list[float], distance: int, prominence: float) -> list[int]
         if a == 0 or b == n - 1:
             continue
         if v[a - 1] > v[i] and v[b + 1] > v[i]:
-            cands[(a + b) // 2] = v[i]
-    order = sorted(cands, key=lambda p: (cands[p], -p))
+            cands[(at[a] + at[b]) // 2] = (v[i], i)
+    order = sorted(cands, key=lambda p: (cands[p][0], -p))
     visited, removed, kept = set(), set(), []
     for p in order:
         visited.add(p)
@@ -38,14 +43,14 @@ def brute_valleys(v: list[float], distance: int, prominence: float) -> list[int]
                 removed.add(q)
     out = []
     for p in sorted(kept):
-        x = v[p]
+        x, i = cands[p]
         left_hi = x
-        j = p - 1
+        j = i - 1
         while j >= 0 and v[j] >= x:
             left_hi = max(left_hi, v[j])
             j -= 1
         right_hi = x
-        j = p + 1
+        j = i + 1
         while j < n and v[j] >= x:
             right_hi = max(right_hi, v[j])
             j += 1
@@ -68,17 +73,35 @@ def test_hand_worked_valleys(v, distance, prominence, expected):
     assert list(valley_positions(np.array(v, float), distance, prominence)) == expected
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=1500, deadline=None)
 @given(
-    st.lists(st.integers(0, 6), min_size=0, max_size=40),
+    st.lists(st.one_of(st.integers(0, 6), st.just(float("nan"))), min_size=0, max_size=60),
     st.integers(1, 6),
     st.sampled_from([0.0, 1.0, 2.5]),
+    st.sampled_from([1, 2, 3, 7, 15, 100]),
 )
-def test_valleys_match_brute_force(v, distance, prominence):
-    got = list(valley_positions(np.array(v, float), distance, prominence))
+def test_valleys_match_brute_force_for_any_block_size(v, distance, prominence, rows_per_block):
+    got = list(valley_positions(np.array(v, float), distance, prominence, rows_per_block))
     assert got == brute_valleys([float(x) for x in v], distance, prominence)
 
 
+def test_detection_does_not_depend_on_blocks(spark):
+    rng = np.random.default_rng(5)
+    rows, expected = [], []
+    for lap in (1, 2):
+        speeds = np.round(30 + 15 * np.sin(np.arange(900) / 40) + rng.normal(0, 0.4, 900), 1)
+        speeds[200:260] = speeds[200]  # a flat stretch across block edges
+        speeds[rng.choice(900, 40, replace=False)] = np.nan
+        idx = np.flatnonzero(rng.random(2000) < 0.5)[:900] + lap * 5000  # dropped packets leave gaps
+        rows += [(1, lap, int(i), None if np.isnan(x) else float(x)) for i, x in zip(idx, speeds)]
+        found = brute_valleys(list(speeds * 3.6), 20, 10.0)
+        expected += [(lap, n, int(idx[p]), p) for n, p in enumerate(found, start=1)]
+    df = spark.createDataFrame(rows, "session_id long, lap_number int, sample_idx long, speed double")
+    for rows_per_block in (64, 1 << 16):
+        out = detect_corners(df, CornerParams(distance=20), rows_per_block).collect()
+        assert sorted((r.lap_number, r.corner_num, r.sample_idx, r.apex_pos) for r in out) == expected
+
+
 def _pandas_racing(sf_dir: str, cols: list[str]) -> pd.DataFrame:
     df = pd.read_parquet(f"{sf_dir}/samples.parquet", columns=["session_id", "sample_idx", "lap_number"] + cols)
     df = df[df.lap_number >= 1].drop_duplicates(["session_id", "sample_idx"])
@@ -90,8 +113,7 @@ def test_detection_and_windows_match_pandas(spark, data_dir):
     expect_apex, expect_label = [], {}
     for (s, lap), g in df.groupby(["session_id", "lap_number"]):
         kmh = g.speed.to_numpy() * 3.6
-        present = np.flatnonzero(~np.isnan(kmh))
-        found = [present[p] for p in brute_valleys(list(kmh[present]), 60, 10.0)]
+        found = brute_valleys(list(kmh), 60, 10.0)
         idx = g.sample_idx.to_numpy()
         labels = np.full(len(g), -1, dtype=np.int64)
         for num, p in enumerate(found, start=1):
@@ -122,9 +144,7 @@ def test_corner_table_matches_pandas(spark, data_dir):
     for (s, lap), g in df.groupby(["session_id", "lap_number"]):
         g = g.reset_index(drop=True)
         kmh = g.speed.to_numpy() * 3.6
-        present = np.flatnonzero(~np.isnan(kmh))
-        for num, q in enumerate(brute_valleys(list(kmh[present]), 60, 10.0), start=1):
-            p = present[q]
+        for num, p in enumerate(brute_valleys(list(kmh), 60, 10.0), start=1):
             lo, hi = max(0, p - 60), min(len(g) - 1, p + 60)
             r = got[(s, lap, num)]
             n += 1
