@@ -296,3 +296,31 @@ def corner_apex_rank(labelled: DataFrame) -> DataFrame:
         rounded("peak_g", 3).alias("peak_lat_g"),
         rounded(F.col("apex_v") - F.avg("apex_v").over(w), 1).alias("vs_corner_avg"),
     )
+
+
+def consistency_by_driver(apexes: DataFrame, manifests: DataFrame, track_corners: DataFrame) -> DataFrame:
+    """Spread of each driver's apex speed at each corner place of a track, over all sessions and cars.
+
+    ``apexes`` carries ``lap_dist_m``, which decides the place: the corner
+    whose stretch of the track holds the apex.  Where a lap has several
+    apexes in one corner, the slowest counts.
+    """
+    places = track_corners.select("track_id", "corner_id", "start_m", "end_m")
+    inside = (F.col("lap_dist_m") >= F.col("start_m")) & (F.col("lap_dist_m") < F.col("end_m"))
+    placed = (
+        apexes.join(manifests.select("session_id", "driver_id", "track_id"), "session_id")
+        .join(places, "track_id")
+        .filter(inside)
+        .groupBy("driver_id", "track_id", *LAP_KEYS, "corner_num")
+        .agg(F.min("corner_id").alias("corner_id"), F.first("apex_speed_kmh").alias("v"))
+    )
+    passes = placed.groupBy("driver_id", "track_id", "corner_id", *LAP_KEYS).agg(F.min("v").alias("v"))
+    return passes.groupBy("driver_id", "track_id", "corner_id").agg(
+        F.count_distinct("session_id").alias("sessions"),
+        F.count(F.lit(1)).alias("passes"),
+        F.avg("v").alias("avg_apex_speed_kmh"),
+        F.min("v").alias("min_apex_speed_kmh"),
+        F.max("v").alias("max_apex_speed_kmh"),
+        (F.max("v") - F.min("v")).alias("apex_speed_range_kmh"),
+        F.coalesce(F.stddev_samp("v"), F.lit(0.0)).alias("apex_consistency"),
+    )

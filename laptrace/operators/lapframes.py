@@ -34,8 +34,9 @@ def positioned(
     df: DataFrame,
     order: list[Column] | None = None,
     bucket: Column | None = None,
+    keys: list[str] = LAP_KEYS,
 ) -> DataFrame:
-    """Adds ``pos``: 0-based position of the row in its lap by ``order``.
+    """Adds ``pos``: 0-based position of the row in its lap (or other ``keys``) by ``order``.
 
     ``bucket`` must be non-decreasing in ``order`` (default: ``sample_idx``
     in blocks of 65,536).  Bucket sizes per lap are a small table whose
@@ -46,12 +47,12 @@ def positioned(
     order = order or [F.col("sample_idx")]
     bucket = bucket if bucket is not None else F.floor(F.col("sample_idx") / INDEX_BUCKET)
     df = df.withColumn("_bucket", bucket)
-    sizes = df.groupBy(*LAP_KEYS, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*LAP_KEYS).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*LAP_KEYS, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = Window.partitionBy(*LAP_KEYS, "_bucket").orderBy(*order)
+    sizes = df.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     return (
-        df.join(offsets, [*LAP_KEYS, "_bucket"], "left")
+        df.join(offsets, [*keys, "_bucket"], "left")
         .withColumn("pos", F.col("_off") + F.row_number().over(local) - 1)
         .drop("_bucket", "_off")
     )

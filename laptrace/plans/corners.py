@@ -9,9 +9,10 @@ from laptrace.functions.expressions import wheel_cols
 from laptrace.operators import corners as ops
 from laptrace.operators import features as fx
 from laptrace.operators.lapframes import lap_frames, primary
+from laptrace.operators.sessions import latest_manifests
 from laptrace.session import source_tag
 from laptrace.sources.samples import distinct_samples
-from laptrace.sources.tables import written
+from laptrace.sources.tables import read_table, written
 
 _CORNER_COLS = ["speed", "distance_traveled", "acceleration_x", "brake", "acceleration", "position_x", "position_z"]
 _LABEL_COLS = (
@@ -99,3 +100,13 @@ def apex_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map position, lap distance and speed of every apex."""
     df = fx.lap_distance(distinct_samples(spark, data_dir, _CORNER_COLS))
     return ops.apex_positions(df, ops.detect_corners(df))
+
+
+def corner_consistency_by_driver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each driver's apex speed varies at each corner place of a track, over all their sessions there."""
+    df = fx.lap_distance(distinct_samples(spark, data_dir, _CORNER_COLS))
+    return ops.consistency_by_driver(
+        ops.apex_positions(df, ops.detect_corners(df)),
+        latest_manifests(read_table(spark, data_dir, "sessions")),
+        read_table(spark, data_dir, "track_corners"),
+    )

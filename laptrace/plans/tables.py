@@ -21,7 +21,7 @@ from laptrace.sources.samples import (
     read_samples,
     samples_path,
 )
-from laptrace.sources.tables import clustered, write_parquet, written
+from laptrace.sources.tables import clustered, read_csv, write_csv, write_parquet, written
 from laptrace.sources.versions import latest_version, write_version
 
 
@@ -143,6 +143,29 @@ def analysis_tables_save(spark: SparkSession, data_dir: str, database: str = "la
     return out
 
 
+def summary_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the lap, corner and corner-tier tables as CSV files with headers; list the records written.
+
+    Each table replaces its earlier copy in the ``exports`` folder of this source.
+    """
+    from laptrace.plans.corners import corner_rows
+    from laptrace.plans.models import corner_tiers
+
+    samples = distinct_samples(spark, data_dir, pipeline.RAW_FEATURE_INPUTS)
+    tables = {
+        "features_per_lap": pipeline.lap_summary_from_samples(samples),
+        "features_per_corner": corner_rows(spark, data_dir),
+        "corner_clusters": corner_tiers(spark, data_dir),
+    }
+    folder = shared_dir(spark, f"exports/{source_tag(data_dir)}")
+    counts = []
+    for name, df in tables.items():
+        write_csv(df, f"{folder}/{name}")
+        stored = read_csv(spark, f"{folder}/{name}", df.schema)
+        counts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+
 # -------------------------------------------------------------- incremental
 
 

@@ -171,3 +171,22 @@ def test_overlapping_windows_later_corner_wins(spark):
     assert all(got[i] == 101 for i in range(40, 110))
     assert all(got[i] == 102 for i in range(110, 231))
     assert all(got[i] == -1 for i in list(range(0, 40)) + list(range(231, 300)))
+
+
+def test_consistency_by_driver_counts_the_slowest_apex_per_place(spark):
+    from laptrace.operators.corners import consistency_by_driver
+
+    apexes = spark.createDataFrame(
+        [(1, 1, 1, 110.0, 90.0), (1, 1, 2, 120.0, 80.0), (1, 2, 1, 115.0, 100.0), (2, 1, 1, 100.0, 84.0), (2, 1, 2, 500.0, 60.0),
+         (3, 1, 1, 110.0, 70.0)],
+        "session_id long, lap_number int, corner_num int, lap_dist_m double, apex_speed_kmh double",
+    )
+    manifests = spark.createDataFrame([(1, 7, 5), (2, 7, 5)], "session_id long, driver_id long, track_id long")
+    places = spark.createDataFrame(
+        [(5, 51, 100.0, 200.0), (5, 52, 110.0, 300.0), (6, 61, 0.0, 900.0)],
+        "track_id long, corner_id long, start_m double, end_m double",
+    )
+    (r,) = consistency_by_driver(apexes, manifests, places).collect()
+    assert (r.driver_id, r.track_id, r.corner_id, r.sessions, r.passes) == (7, 5, 51, 2, 3)
+    assert (r.avg_apex_speed_kmh, r.apex_speed_range_kmh) == (88.0, 20.0)
+    assert r.apex_consistency == pytest.approx(np.std([80, 100, 84], ddof=1))

@@ -86,3 +86,23 @@ def test_incremental_refresh_equals_full_build(spark, sf_dir):
     assert got.select("session_id", "sample_idx").exceptAll(expect.select("session_id", "sample_idx")).count() == 0
     diff = got.join(expect.select("session_id", "sample_idx", F.col("delta_time_s").alias("e")), ["session_id", "sample_idx"])
     assert diff.filter(~F.col("delta_time_s").eqNullSafe(F.col("e"))).count() == 0
+
+
+def test_exported_summaries_read_back_unchanged(spark, data_dir):
+    from laptrace.operators import pipeline
+    from laptrace.session import shared_dir, source_tag
+    from laptrace.sources.samples import distinct_samples
+    from laptrace.sources.tables import read_csv
+
+    for _ in range(2):  # a second run replaces the files
+        counts = {r.table_name: r["rows"] for r in tables.summary_tables_export(spark, data_dir).collect()}
+    assert set(counts) == {"features_per_lap", "features_per_corner", "corner_clusters"}
+    laps = pipeline.lap_summary_from_samples(distinct_samples(spark, data_dir, pipeline.RAW_FEATURE_INPUTS))
+    folder = shared_dir(spark, f"exports/{source_tag(data_dir)}")
+    stored = read_csv(spark, f"{folder}/features_per_lap", laps.schema)
+    keys = ["session_id", "lap_number"]
+    assert counts["features_per_lap"] == stored.count() == laps.count()
+    exact = [c for c in laps.columns if "max" in c or "min" in c or c in keys]  # means may differ by summation order
+    assert sorted(map(str, stored.select(exact).collect())) == sorted(map(str, laps.select(exact).collect()))
+    for name in counts:
+        assert spark.read.text(f"{folder}/{name}").first() is not None
