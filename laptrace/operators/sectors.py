@@ -1,7 +1,9 @@
 """Equal-count sectors and speed look-back/look-ahead along lap distance.
 
 Both order a lap's rows by ``lap_dist_pct`` (nulls first) then
-``sample_idx``, inside the lap partitioning already in place.
+``sample_idx``.  Positions come from counts per percent of lap distance and
+look-back frames from chunks (see ``lapframes``), so a long lap spreads over
+many tasks.
 """
 
 from __future__ import annotations
@@ -10,17 +12,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laptrace.functions.expressions import rounded
+from laptrace.operators.lapframes import ROWS_PER_CHUNK, chunk_window, positioned, primary, with_halos, with_lap_values
 
 LAP_KEYS = ["session_id", "lap_number"]
 
 
-def by_distance() -> Window:
-    return Window.partitionBy(*LAP_KEYS).orderBy(F.col("lap_dist_pct").asc_nulls_first(), "sample_idx")
+def along_distance(df: DataFrame) -> DataFrame:
+    """Adds ``pos``: the row's position in its lap along lap distance."""
+    return positioned(
+        df,
+        order=[F.col("lap_dist_pct").asc_nulls_first(), F.col("sample_idx")],
+        bucket=F.coalesce(F.floor("lap_dist_pct"), F.lit(-1)),
+    )
 
 
 def assign_sectors(df: DataFrame, n: int) -> DataFrame:
     """``sector`` 1..n: equal row counts along lap distance, earlier sectors one larger when uneven."""
-    return df.withColumn("sector", F.ntile(n).over(by_distance()))
+    df = along_distance(with_lap_values(df, F.count(F.lit(1)).alias("_rows")))
+    size, larger = F.floor(F.col("_rows") / n), F.col("_rows") % n
+    in_larger = larger * (size + 1)
+    sector = F.when(F.col("pos") < in_larger, F.floor(F.col("pos") / (size + 1))).otherwise(
+        larger + F.floor((F.col("pos") - in_larger) / F.greatest(size, F.lit(1)))
+    )
+    return df.withColumn("sector", (sector + 1).cast("int")).drop("pos", "_rows")
 
 
 def sector_breakdown(df: DataFrame, n: int = 5) -> DataFrame:
@@ -64,20 +78,22 @@ def best_sectors(df: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def speed_lag_lead(df: DataFrame, offset: int = 12, lo: float = 10.0, hi: float = 90.0) -> DataFrame:
+def speed_lag_lead(
+    df: DataFrame, offset: int = 12, lo: float = 10.0, hi: float = 90.0, rows_per_chunk: int = ROWS_PER_CHUNK
+) -> DataFrame:
     """Speed now, ``offset`` rows back and ahead along lap distance; kept for ``lo``..``hi`` percent after the window."""
-    w = by_distance()
+    df = with_halos(along_distance(df), offset, offset, rows_per_chunk)
+    w = chunk_window(df)
     now = F.col("speed_kmh")
-    ago = F.lag(now, offset).over(w)
-    ahead = F.lead(now, offset).over(w)
+    df = primary(df.withColumns({"ago": F.lag(now, offset).over(w), "ahead": F.lead(now, offset).over(w)}))
     out = df.select(
         "session_id",
         "sample_idx",
         "lap_number",
         "lap_dist_pct",
         now.alias("now"),
-        ago.alias("ago"),
-        ahead.alias("ahead"),
+        "ago",
+        "ahead",
         "track_section",
         "gear",
     )
@@ -105,12 +121,14 @@ def speed_lag_lead_slice(
     """
     last = df.groupBy("session_id").agg(F.max("lap_number").alias("lap_number"))
     kept = df.join(last, LAP_KEYS, "left_semi").filter(F.col("lap_dist_pct").between(lo, hi))
-    w = by_distance()
+    # The excerpt's last row looks ``offset`` rows ahead; nothing further is needed.
+    kept = along_distance(kept).filter(F.col("pos") < limit + offset)
+    w = Window.partitionBy(*LAP_KEYS).orderBy("pos")
     now = F.col("speed_kmh")
     ago = F.lag(now, offset).over(w)
     out = kept.select(
         "session_id",
-        F.row_number().over(w).cast("int").alias("row_num"),
+        (F.col("pos") + 1).cast("int").alias("row_num"),
         "lap_number",
         rounded("lap_dist_pct", 2).alias("dist_pct"),
         rounded(now, 1).alias("speed_kmh"),

@@ -51,7 +51,7 @@ SELECT session_id, lap_number, CAST(sector AS INTEGER) AS sector, round(t, 3) AS
   round(best, 3) AS best_sector_s, CAST(best_lap AS INTEGER) AS best_lap, round(t - best, 3) AS gap_to_best_s,
   CAST(CASE WHEN t IS NOT NULL THEN rank() OVER (PARTITION BY session_id, sector ORDER BY t ASC NULLS LAST) END AS INTEGER)
     AS sector_rank
-FROM t JOIN b USING (session_id, sector)
+FROM t LEFT JOIN b USING (session_id, sector)
 """
 
 

@@ -43,3 +43,11 @@ def test_lag_filtered_after_versus_before_window(spark):
     assert after[12.0] == 0.0
     before = {r.dist_pct: r.speed_1s_ago for r in speed_lag_lead_slice(df).collect()}
     assert before[12.0] is None
+
+
+def test_look_back_does_not_depend_on_chunks(spark, sf_dir):
+    from laptrace.operators.sectors import speed_lag_lead
+
+    df = jobs._distance_features(spark, sf_dir).filter("session_id % 10 = 0")
+    whole = sorted(map(str, speed_lag_lead(df).collect()))
+    assert whole and sorted(map(str, speed_lag_lead(df, rows_per_chunk=12).collect())) == whole
