@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from laptrace.config import DEFAULT_THRESHOLDS, GRAVITY, MS_TO_KMH, PEDAL_MAX, Thresholds
 from laptrace.functions.expressions import rounded, row_mean, wheel_cols
+from laptrace.operators.quantiles import exact_quantiles
 
 
 def cap(value: Column, limit: Column) -> Column:
@@ -27,10 +28,12 @@ def track_map(df: DataFrame, slip_q: float = 0.99, yaw_q: float = 0.98) -> DataF
         F.abs("angular_velocity_z").alias("yaw"),
         row_mean(wheel_cols("normalized_suspension_travel")).alias("susp"),
     )
-    caps = pts.groupBy("session_id").agg(
-        F.percentile("slip", slip_q).alias("_slip_cap"), F.percentile("yaw", yaw_q).alias("_yaw_cap")
-    )
-    return pts.join(caps, "session_id", "left").select(
+
+    def limit(signal: str, q: float) -> DataFrame:
+        caps = exact_quantiles(pts, ["session_id"], [q], signal)
+        return caps.select("session_id", F.col("quantiles")[0].alias(f"_{signal}_cap"))
+
+    return pts.join(limit("slip", slip_q), "session_id", "left").join(limit("yaw", yaw_q), "session_id", "left").select(
         "session_id",
         "sample_idx",
         "lap_number",

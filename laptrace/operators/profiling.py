@@ -1,8 +1,8 @@
 """Profiling and distributions: shape, nulls, duplicates, summaries, quantiles, histograms, correlations.
 
 Signals are turned into long form (``signal``, ``value``) with ``unpivot`` so
-that one grouped aggregate serves every signal.  Exact quantiles use Spark's
-``percentile``; the approximate variant uses the mergeable
+that one grouped aggregate serves every signal.  Exact quantiles come from
+``quantiles``; the approximate variant uses the mergeable
 ``percentile_approx`` sketch.
 """
 
@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laptrace.operators.lapframes import positioned
+from laptrace.operators.quantiles import exact_quantiles
 
 PROBS = [0.25, 0.5, 0.75]
 
@@ -86,20 +88,19 @@ def to_long(df: DataFrame, ids: list[str], signals: dict[str, Column]) -> DataFr
 
 def signal_summary(long: DataFrame, by: list[str]) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per group and signal; nulls skipped."""
-    q = F.percentile("value", PROBS)
+    by = [*by, "signal"]
     return (
-        long.groupBy(*by, "signal")
+        long.groupBy(*by)
         .agg(
             F.count("value").alias("count"),
             F.avg("value").alias("mean"),
             F.stddev_samp("value").alias("std"),
             F.min("value").alias("min"),
-            q.alias("_q"),
             F.max("value").alias("max"),
         )
+        .join(exact_quantiles(long, by, PROBS).select(*by, F.col("quantiles").alias("_q")), by, "left")
         .select(
             *by,
-            "signal",
             "count",
             "mean",
             "std",
@@ -113,14 +114,16 @@ def signal_summary(long: DataFrame, by: list[str]) -> DataFrame:
 
 
 def signal_extremes(long: DataFrame, by: list[str]) -> DataFrame:
-    return long.groupBy(*by, "signal").agg(
+    by = [*by, "signal"]
+    stats = long.groupBy(*by).agg(
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.max(F.abs("value")).alias("abs_max"),
         F.avg("value").alias("mean"),
-        F.median("value").alias("median"),
         F.sum("value").alias("sum"),
     )
+    medians = exact_quantiles(long, by, [0.5]).select(*by, F.col("quantiles")[0].alias("median"))
+    return stats.join(medians, by, "left").select(*by, "min", "max", "abs_max", "mean", "median", "sum")
 
 
 def histogram(long: DataFrame, bins: dict[str, int]) -> DataFrame:
@@ -145,7 +148,10 @@ def histogram(long: DataFrame, bins: dict[str, int]) -> DataFrame:
 
 def quantiles(long: DataFrame, by: list[str], probs: list[float]) -> DataFrame:
     """Exact linear quantiles per group, one row per probability."""
-    q = long.groupBy(*by).agg(F.percentile("value", probs).alias("_q"))
+    q = long.select(*by).distinct().join(
+        exact_quantiles(long, by, probs).select(*by, F.col("quantiles").alias("_q")), by, "left"
+    )
+    q = q.withColumn("_q", F.coalesce("_q", F.array_repeat(F.lit(None).cast("double"), len(probs))))
     return q.select(*by, F.posexplode("_q").alias("_i", "value")).select(
         *by, F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1).alias("prob"), "value"
     )
@@ -163,7 +169,7 @@ def approx_quantiles(values: DataFrame, probs: list[float], rank_error: float =
 def box_stats(long: DataFrame, by: list[str]) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR of the quartiles) and outlier count per group."""
     vals = long.filter(F.col("value").isNotNull())
-    q = vals.groupBy(*by).agg(F.percentile("value", PROBS).alias("_q"), F.count(F.lit(1)).alias("n"))
+    q = exact_quantiles(vals, by, PROBS).withColumnRenamed("quantiles", "_q")
     q = q.select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     lo_fence = F.col("q1") - 1.5 * iqr
@@ -192,11 +198,12 @@ def density_profile(values: DataFrame, by: list[str], points: int = 100) -> Data
             F.stddev_samp("value").alias("s"),
             F.min("value").alias("lo"),
             F.max("value").alias("hi"),
-            F.median("value").alias("median"),
         )
         .filter((F.col("n") >= 2) & (F.col("s") > 0))
         .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
     )
+    medians = exact_quantiles(vals, by, [0.5]).select(*by, F.col("quantiles")[0].alias("median"))
+    stats = stats.join(medians, by)
     grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
     x = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1)
     kern = F.exp(-F.pow((x - F.col("value")) / F.col("h"), 2) / 2) / (F.col("h") * math.sqrt(2 * math.pi))
@@ -214,11 +221,11 @@ def density_profile(values: DataFrame, by: list[str], points: int = 100) -> Data
 
 def percentile_curve(values: DataFrame, by: list[str]) -> DataFrame:
     """Sorted values against ``100 * i / (n - 1)``; equal values get distinct consecutive positions."""
-    vals = values.filter(F.col("value").isNotNull())
-    w = Window.partitionBy(*by).orderBy("value")
-    n = F.count(F.lit(1)).over(Window.partitionBy(*by))
-    i = F.row_number().over(w) - 1
-    return vals.select(*by, i.cast("long").alias("i"), "value", n.alias("_n")).select(
+    vals = values.filter(F.col("value").isNotNull()).select(*by, "value")
+    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    # Each whole number of the value's range is sorted apart, after the counts of the lower ones.
+    placed = positioned(vals, order=[F.col("value")], bucket=F.floor("value"), keys=by).withColumnRenamed("pos", "i")
+    return placed.join(sizes, by).select(
         *by,
         "i",
         "value",
