@@ -11,14 +11,14 @@ is plain Spark.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laptrace.config import DEFAULT_CORNERS, GRAVITY, MS_TO_KMH, PEDAL_MAX, CornerParams
 from laptrace.functions.expressions import corner_key, corner_label, rounded
 from laptrace.operators.lapframes import chunk_window, is_chunked, with_lap_values
-from laptrace.operators.valleys import BLOCK_FIELDS, join_blocks, scan_block
+from laptrace.operators.valleys import BLOCK_FIELDS, BLOCK_TYPES, join_blocks, scan_block
 from laptrace.sources.samples import INDEX_BUCKET
 
 LAP_KEYS = ["session_id", "lap_number"]
@@ -29,28 +29,28 @@ APEX_SCHEMA = (
 
 
 def _block_kernel(distance: int, prominence: float):
-    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("sample_idx", kind="stable")
-        kmh = pdf["speed"].to_numpy(dtype=float) * MS_TO_KMH
-        found = scan_block(kmh, pdf["sample_idx"].to_numpy(), distance, prominence)
-        return pd.DataFrame([{"session_id": key[0], "lap_number": key[1], "block": key[2], **found}])
+    schema = pa.schema({"session_id": pa.int64(), "lap_number": pa.int32(), "block": pa.int64(), **BLOCK_TYPES})
+
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("sample_idx")
+        kmh = rows["speed"].to_numpy().astype(float) * MS_TO_KMH
+        found = scan_block(kmh, rows["sample_idx"].to_numpy(), distance, prominence)
+        return pa.Table.from_pydict({c: [v] for c, v in zip(schema.names, [*key, *found.values()])}, schema)
 
     return run
 
 
 def _lap_kernel(distance: int):
-    def run(key: tuple, blocks: pd.DataFrame) -> pd.DataFrame:
-        found = join_blocks(blocks.sort_values("block"), distance)
-        return pd.DataFrame(
-            {
-                "session_id": key[0],
-                "lap_number": key[1],
-                "corner_num": np.arange(1, len(found) + 1, dtype=np.int32),
-                "sample_idx": found["idx"],
-                "apex_pos": found["pos"],
-                "apex_speed_kmh": found["speed"],
-            }
-        )
+    schema = pa.schema(
+        {"session_id": pa.int64(), "lap_number": pa.int32(), "corner_num": pa.int32(), "sample_idx": pa.int64(),
+         "apex_pos": pa.int32(), "apex_speed_kmh": pa.float64()}
+    )
+
+    def run(key: tuple, blocks: pa.Table) -> pa.Table:
+        pos, idx, speed = join_blocks(blocks.sort_by("block").to_pydict(), distance)
+        n = len(pos)
+        columns = [[key[0]] * n, [key[1]] * n, np.arange(1, n + 1), idx, pos, speed]
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
     return run
 
@@ -71,10 +71,10 @@ def detect_corners(
     else:
         block = F.floor(F.col("sample_idx") / rows_per_block)
     keyed = df.select(*LAP_KEYS, block.cast("long").alias("block"), "sample_idx", "speed")
-    blocks = keyed.groupBy(*LAP_KEYS, "block").applyInPandas(
+    blocks = keyed.groupBy(*LAP_KEYS, "block").applyInArrow(
         _block_kernel(params.distance, params.prominence), f"session_id long, lap_number int, block long, {BLOCK_FIELDS}"
     )
-    return blocks.groupBy(*LAP_KEYS).applyInPandas(_lap_kernel(params.distance), APEX_SCHEMA)
+    return blocks.groupBy(*LAP_KEYS).applyInArrow(_lap_kernel(params.distance), APEX_SCHEMA)
 
 
 def _with_apex(df: DataFrame, apexes: DataFrame, base: int) -> DataFrame:

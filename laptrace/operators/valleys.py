@@ -22,14 +22,17 @@ The rules, for speeds in row order with positions counted from 0:
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-
-BLOCK_FIELDS = (
-    "rows long, low double, reach_back double, reach_ahead double, "
-    "tip_start array<long>, tip_end array<long>, tip_speed array<double>, "
-    "dip_pos array<long>, dip_idx array<long>, dip_speed array<double>, dip_back array<int>, dip_ahead array<int>, "
-    "jump_pos array<long>, jump_idx array<long>"
-)
+import pyarrow as pa
+
+_LONGS, _DOUBLES = pa.list_(pa.int64()), pa.list_(pa.float64())
+BLOCK_TYPES = {
+    "rows": pa.int64(), "low": pa.float64(), "reach_back": pa.float64(), "reach_ahead": pa.float64(),
+    "tip_start": _LONGS, "tip_end": _LONGS, "tip_speed": _DOUBLES,
+    "dip_pos": _LONGS, "dip_idx": _LONGS, "dip_speed": _DOUBLES, "dip_back": _LONGS, "dip_ahead": _LONGS,
+    "jump_pos": _LONGS, "jump_idx": _LONGS,
+}
+_SPARK_NAMES = {pa.int64(): "long", pa.float64(): "double", _LONGS: "array<long>", _DOUBLES: "array<double>"}
+BLOCK_FIELDS = ", ".join(f"{name} {_SPARK_NAMES[kind]}" for name, kind in BLOCK_TYPES.items())
 HIGHER, OPEN, LOWER = 1, 0, -1
 
 
@@ -108,8 +111,8 @@ def scan_block(speed: np.ndarray, idx: np.ndarray, distance: int, prominence: fl
             a, b = anchors[0], anchors[-1] + 1
             keep[a:b] = spaced(pos[a:b], low[a:b], distance)
             settled[a + 1 : b - 1] = True
-    back = np.zeros(len(dips), dtype=np.int32)
-    ahead = np.zeros(len(dips), dtype=np.int32)
+    back = np.zeros(len(dips), dtype=np.int64)
+    ahead = np.zeros(len(dips), dtype=np.int64)
     for i in np.flatnonzero(keep):
         p = np.searchsorted(at, first[dips[i]])
         back[i] = _walk(v[:p][::-1], low[i], prominence)
@@ -146,11 +149,11 @@ def _beyond(reach: np.ndarray, low: np.ndarray, speed: float) -> bool:
     return bool(ends.any() and reach[np.argmax(ends)] >= speed)
 
 
-def join_blocks(blocks: pd.DataFrame, distance: int) -> pd.DataFrame:
-    """Valleys of a lap (``pos``, ``idx``, ``speed``) from its block summaries in row order."""
-    n = len(blocks)
-    offset = np.cumsum(blocks["rows"].to_numpy()) - blocks["rows"].to_numpy()
-    low, back_reach, ahead_reach = (blocks[c].to_numpy(dtype=float) for c in ("low", "reach_back", "reach_ahead"))
+def join_blocks(blocks: dict[str, list], distance: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Position, sample index and speed of a lap's valleys, from the columns of its block summaries in row order."""
+    n = len(blocks["rows"])
+    offset = np.cumsum(blocks["rows"]) - np.asarray(blocks["rows"])
+    low, back_reach, ahead_reach = (np.asarray(blocks[c], dtype=float) for c in ("low", "reach_back", "reach_ahead"))
 
     def flat(column: str, kind: type) -> np.ndarray:
         return np.concatenate([np.asarray(a, dtype=kind) for a in blocks[column]])
@@ -190,11 +193,13 @@ def join_blocks(blocks: pd.DataFrame, distance: int) -> pd.DataFrame:
             extra.append(
                 (p, jump_idx[j] + p - jump_pos[j], level[h], back_from(of[h - 1], level[h]) and ahead_from(of[t + 1], level[h]))
             )
-    dips = pd.DataFrame({"pos": pos, "idx": idx, "speed": speed, "deep": np.asarray(deep, dtype=bool)})
     if extra:
-        dips = pd.concat([dips, pd.DataFrame(extra, columns=dips.columns)]).sort_values("pos", ignore_index=True)
-    kept = spaced(dips["pos"].to_numpy(), dips["speed"].to_numpy(), distance)
-    return dips[kept & dips["deep"].to_numpy(dtype=bool)].drop(columns="deep").reset_index(drop=True)
+        more = [np.asarray(column) for column in zip(*extra)]
+        pos, idx, speed, deep = (np.concatenate(pair) for pair in zip((pos, idx, speed, np.asarray(deep, dtype=bool)), more))
+    order = np.argsort(pos)
+    pos, idx, speed, deep = pos[order], idx[order], speed[order], np.asarray(deep, dtype=bool)[order]
+    found = spaced(pos, speed, distance) & deep
+    return pos[found], idx[found], speed[found]
 
 
 def valley_positions(speed: np.ndarray, distance: int, prominence: float, rows_per_block: int = 1 << 16) -> np.ndarray:
@@ -203,4 +208,4 @@ def valley_positions(speed: np.ndarray, distance: int, prominence: float, rows_p
     idx = np.arange(len(speed))
     cuts = range(0, len(speed), rows_per_block)
     blocks = [scan_block(speed[c : c + rows_per_block], idx[c : c + rows_per_block], distance, prominence) for c in cuts]
-    return join_blocks(pd.DataFrame(blocks), distance)["pos"].to_numpy() if blocks else np.empty(0, dtype=np.int64)
+    return join_blocks({c: [b[c] for b in blocks] for c in BLOCK_TYPES}, distance)[0] if blocks else np.empty(0, dtype=np.int64)
