@@ -10,6 +10,7 @@ labelled blocks below, keeps or drops each block.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -69,17 +70,25 @@ _BLOCK_TAGS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _SILENT_TAGS = frozenset("head script style noscript template title select button textarea svg iframe object canvas".split())
-_FURNITURE_TAGS = frozenset("nav footer aside form menu dialog".split())
-_CONTENT_TAGS = frozenset("article main".split())
+_HEAD_TAGS = frozenset("html head base link meta noscript script style template title".split())
+_FURNITURE_TAGS = frozenset("nav footer aside menu dialog".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|"
+_FURNITURE_WORD = (
+    r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|"
     r"side-?bar|menu|nav(?:bar|igation)?|breadcrumbs?|header|footer|comments?|replies|disqus|related|share|social|newsletter|"
-    r"subscribe|login|search|widget)(?=$|[\s_-])",
-    re.IGNORECASE,
+    r"subscribe|login|search|widget)"
+)
+_SHAPE_WORD = r"(?:area|articles|bar|block|body|box|buttons|container|form|item|links|list|posts|section|signup|site|slot|wrapper)"
+#: A whole class, id or role: ``site-footer`` names furniture; ``has-sidebar`` and ``comments-open`` describe something else.
+_FURNITURE_NAMES = re.compile(
+    rf"(?<!\S)(?:{_SHAPE_WORD}[_-]+)*{_FURNITURE_WORD}(?:[_-]+(?:{_FURNITURE_WORD}|{_SHAPE_WORD}))*(?!\S)", re.IGNORECASE
 )
 _SPACE = re.compile(r"\s+")
 
+FURNITURE, UNMARKED, CONTENT = -1, 0, 1
+#: Regions that only the whole page can settle: text of a form, and an article inside furniture.
+_IN_FORM, _INSET = 2, 3
+
 
 class Block(NamedTuple):
     text: str
@@ -98,16 +107,39 @@ class _Blocks(HTMLParser):
         self._text: list[str] = []
         self._linked = 0
         self._links = 0
+        self._framed = False  # a form holds the page's article
 
     def _close_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self._text)).strip()
         if text:
             words = text.count(" ") + 1
-            region = self._open[-1][1] if self._open else 0
+            region = self._open[-1][1] if self._open else UNMARKED
             self.blocks.append(Block(text, words, min(self._linked / words, 1.0), region))
         self._text, self._linked = [], 0
 
+    def _end_head(self) -> None:
+        """Close a head that has no end tag, once something stands in it that belongs to the body."""
+        if self._open and self._open[-1][0] == "head":
+            self._open.pop()
+
+    def _region(self, tag: str, names: str, outer: int) -> int:
+        if tag == "main":
+            self._framed |= outer == _IN_FORM
+            return CONTENT
+        if tag in ("html", "body"):
+            return outer
+        if tag in _FURNITURE_TAGS or (tag == "header" and outer in (UNMARKED, _IN_FORM)) or _FURNITURE_NAMES.search(names):
+            return FURNITURE
+        if tag == "form":
+            return _IN_FORM if outer in (UNMARKED, _IN_FORM) else FURNITURE
+        if tag == "article":
+            self._framed |= outer == _IN_FORM
+            return _INSET if outer in (FURNITURE, _INSET) else CONTENT
+        return outer
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _HEAD_TAGS:
+            self._end_head()
         if tag in _BLOCK_TAGS:
             self._close_block()
         elif tag == "br":
@@ -118,12 +150,8 @@ class _Blocks(HTMLParser):
             return
         if tag == "body":  # a head that was never closed ends here
             self._open = []
-        region, silent = self._open[-1][1:] if self._open else (0, False)
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        if tag in _FURNITURE_TAGS or (tag == "header" and region < 1) or (tag not in ("html", "body") and _FURNITURE_NAMES.search(names)):
-            region = -1
-        elif tag in _CONTENT_TAGS and region == 0:
-            region = 1
+        outer, silent = self._open[-1][1:] if self._open else (UNMARKED, False)
+        region = self._region(tag, " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")), outer)
         if tag == "p" and self._open and self._open[-1][0] == "p":  # paragraphs do not nest
             self._open.pop()
         self._open.append((tag, region, silent or tag in _SILENT_TAGS))
@@ -141,6 +169,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         if self._open and self._open[-1][2]:
             return
         self._text.append(data)
@@ -150,7 +180,14 @@ class _Blocks(HTMLParser):
     def finish(self) -> list[Block]:
         self.close()
         self._close_block()
-        return self.blocks
+        words = Counter()
+        for block in self.blocks:
+            words[block.region] += block.words
+        # A form round the page is no furniture, nor is furniture round the only article.
+        framed = self._framed or (not words[CONTENT] and words[_IN_FORM] > words[UNMARKED])
+        inset = not words[CONTENT] and words[_INSET] > words[UNMARKED] + words[_IN_FORM]
+        settled = {_IN_FORM: UNMARKED if framed else FURNITURE, _INSET: CONTENT if inset else FURNITURE}
+        return [b._replace(region=settled.get(b.region, b.region)) for b in self.blocks]
 
 
 def page_blocks(html: str | None) -> list[Block]:

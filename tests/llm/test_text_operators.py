@@ -124,6 +124,27 @@ def test_main_text_leaves_page_furniture(spark):
     assert got[5].text.startswith("Fish & chips")
 
 
+STORY = "<h1>A title</h1><p>The first paragraph of a made-up story, long enough to be read.</p><p>The end.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><form id=page><nav><a>Home</a></nav><article>{STORY}</article></form></body>",
+    f"<article class='post comments-open'><header class=entry-header>{STORY}</header></article>",
+    f"<div class=widget><article>{STORY}</article></div>",
+    f"<aside><main>{STORY}</main></aside>",
+    f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style><article>{STORY}</article>",
+    f"<article>{STORY}</article><section id=comments><article>Somebody else wrote this long answer to it.</article></section>",
+    f"<article>{STORY}</article><form><p>Write your own answer to this story into the field below.</p></form>",
+])
+def test_article_survives_what_stands_around_it(page):
+    text = page_text.main_text(page, page_text.default_tree())
+    assert text.startswith("A title\nThe first paragraph") and text.endswith("read.\nThe end.")
+
+
+def test_text_after_an_open_head():
+    assert [b.text for b in page_text.page_blocks("<head><title>T</title>\n Bare <b>text</b>")] == ["Bare text"]
+
+
 def test_tree_fits_its_labelled_blocks():
     table = np.array([line.split() for line in page_text.LABELLED_BLOCKS.splitlines()], float)
     tree = page_text.default_tree()
