@@ -4,7 +4,8 @@ A page becomes a list of blocks: runs of text between block-level tags.  Each
 block is described by its word count and link density, those of the blocks
 before and after it, and whether it stands in a part of the page that is
 marked as content or as page furniture.  A decision tree, trained on the
-labelled blocks below, keeps or drops each block.
+labelled blocks below, keeps or drops each block.  Where nothing is marked,
+link density decides: text without links stays, however short it is.
 """
 
 from __future__ import annotations
@@ -50,9 +51,14 @@ LABELLED_BLOCKS = """
 1 1.0 0 0.0 1 1.0 0 0
 2 1.0 2 1.0 3 1.0 0 0
 4 0.8 3 1.0 5 0.7 0 0
-5 0.0 2 1.0 3 1.0 0 0
-3 0.0 0 0.0 4 0.0 0 0
-6 0.0 5 0.0 0 0.0 0 0
+5 0.0 2 1.0 3 1.0 0 1
+3 0.0 0 0.0 4 0.0 0 1
+6 0.0 5 0.0 0 0.0 0 1
+2 0.0 60 0.0 0 0.0 0 1
+12 0.0 45 0.0 3 1.0 0 1
+1 0.0 1 0.0 1 0.0 0 1
+4 0.0 1 1.0 2 0.0 0 1
+9 0.1 30 0.0 5 0.0 0 1
 8 0.6 90 0.0 4 1.0 0 0
 7 0.0 3 1.0 60 0.0 0 1
 9 0.0 4 0.0 85 0.0 0 1

@@ -130,6 +130,8 @@ STORY = "<h1>A title</h1><p>The first paragraph of a made-up story, long enough
 @pytest.mark.parametrize("page", [
     f"<body><form id=page><nav><a>Home</a></nav><article>{STORY}</article></form></body>",
     f"<article class='post comments-open'><header class=entry-header>{STORY}</header></article>",
+    f"<body><a href=#c>Skip</a><form id=page><div id=c>{STORY}</div></form></body>",
+    f"<div class='content has-sidebar'>{STORY}</div>",
     f"<div class=widget><article>{STORY}</article></div>",
     f"<aside><main>{STORY}</main></aside>",
     f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style><article>{STORY}</article>",
@@ -145,6 +147,18 @@ def test_text_after_an_open_head():
     assert [b.text for b in page_text.page_blocks("<head><title>T</title>\n Bare <b>text</b>")] == ["Bare text"]
 
 
+def test_plain_paragraphs_stay_whole():
+    lines = ["Fish", "A first line.", "It is short.", "This paragraph has a few more words than those around it.", "Why?", "The end."]
+    page = "<div><a>Home</a> <a>News</a></div>" + "".join(f"<p>{x}</p>" for x in lines) + "<div><a>About us</a></div>"
+    assert page_text.main_text(page, page_text.default_tree()) == "\n".join(lines)
+
+
+def test_unmarked_text_without_links_always_stays():
+    tree, sides = page_text.default_tree(), [(n, d) for n in (0, 1, 4, 13, 80) for d in (0.0, 0.5, 1.0)]
+    rows = [np.array([n, 0.0, *before, *after, 0]) for n in (1, 2, 5, 13, 14, 90) for before in sides for after in sides]
+    assert all(page_text.is_main_text(tree, row) for row in rows)
+
+
 def test_tree_fits_its_labelled_blocks():
     table = np.array([line.split() for line in page_text.LABELLED_BLOCKS.splitlines()], float)
     tree = page_text.default_tree()
