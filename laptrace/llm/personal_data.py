@@ -27,6 +27,7 @@ KINDS = ("email", "ip", "card", "phone")
 VOTERS = ("format", "checksum", "gazetteer", "context")
 ACCEPT = 0.9
 ROUNDS = 50
+SMOOTHING = 0.1  # share of the candidates
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -139,48 +140,63 @@ PATTERNS = [(kind, *ballot) for kind in range(len(KINDS)) for ballot in product(
 def estimate_truth(counts: np.ndarray) -> np.ndarray:
     """Probability that a candidate with each vote pattern is personal data, by expectation-maximisation.
 
-    ``counts`` has the number of candidates for each of ``PATTERNS``.  Voters
-    start as right in four of five cases; each round re-estimates how often
-    each votes for and against true and false candidates of a kind.  Counts
-    are smoothed towards the start, which keeps rare kinds stable.
+    ``counts`` has the number of candidates for each of ``PATTERNS``.  Strict
+    matches are known to be personal data.  They stay out of the format
+    voter's estimate, which would only repeat that; the votes that the others
+    cast on them count as votes on true candidates, with at most the weight
+    of all loose ones.  Voters start as right in four of five votes, the
+    format voter as undecided; each round re-estimates how often each votes
+    for and against true and false candidates of a kind.  Smoothing towards
+    the start grows with the number of candidates, so the outcome does not
+    turn with the size of the corpus.
     """
     table = np.array(PATTERNS)
-    truth = np.zeros(len(table))
+    truth = np.ones(len(table))
     for kind in range(len(KINDS)):
-        own = np.flatnonzero(table[:, 0] == kind)
-        ballots, n = table[own, 1:], counts[own].astype(float)
-        right = np.array([0.2, 0.3, 0.5]), np.array([0.5, 0.3, 0.2])  # against, abstain, for: if true, if false
-        rates = [np.tile(r, (len(VOTERS), 1)) for r in right]
-        share = 0.5
+        strict, loose = (np.flatnonzero((table[:, 0] == kind) & ((table[:, 1] == 1) == known)) for known in (True, False))
+        ballots, n = table[loose, 1:], counts[loose].astype(float)
+        smooth = max(10, SMOOTHING * n.sum())
+        taught = _tally(table[strict, 1:], counts[strict] * min(1, n.sum() / max(counts[strict].sum(), 1)))
+        taught[0] = taught[:, 1] = 0
+        if KINDS[kind] == "phone":  # the plus sign that makes a match strict also decides the gazetteer's vote
+            taught[VOTERS.index("gazetteer")] = 0
+        start = [np.tile(r, (len(VOTERS), 1)) for r in ([0.14, 0.3, 0.56], [0.56, 0.3, 0.14])]  # against, abstain, for: if true, if false
+        start[0][0] = start[1][0] = (_tally(ballots, n)[0] + 1) / (n.sum() + 3)
+        rates, share = start, 0.5
         for _ in range(ROUNDS):
             logs = [np.log(r)[np.arange(len(VOTERS)), ballots + 1].sum(axis=1) for r in rates]
-            odds = logs[0] - logs[1] + np.log(share / (1 - share))
-            chance = 1 / (1 + np.exp(-odds))
-            for side, weight in enumerate((n * chance, n * (1 - chance))):
-                for vote in (-1, 0, 1):
-                    rates[side][:, vote + 1] = ((ballots == vote) * weight[:, None]).sum(axis=0) + 10 * right[side][vote + 1]
-                rates[side] /= rates[side].sum(axis=1, keepdims=True)
-            share = ((n * chance).sum() + 5) / (n.sum() + 10)
-        truth[own] = chance
+            chance = 1 / (1 + np.exp(logs[1] - logs[0]) * (1 - share) / share)
+            rates = [_tally(ballots, n * chance) + taught + smooth * start[0], _tally(ballots, n * (1 - chance)) + smooth * start[1]]
+            rates = [r / r.sum(axis=1, keepdims=True) for r in rates]
+            share = ((n * chance).sum() + smooth / 2) / (n.sum() + smooth)
+        truth[loose] = chance
     return truth
 
 
+def _tally(ballots: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Weight of the votes against, abstaining and for, one row for each voter."""
+    return np.stack([weight @ (ballots == vote) for vote in (-1, 0, 1)], axis=1)
+
+
 def train_classifier(counts: np.ndarray) -> np.ndarray:
     """Score of each vote pattern by a logistic classifier trained on the estimated truth.
 
-    Its features are the votes for and against and the kind; Newton steps
-    with a ridge penalty fit it to the weighted patterns.
+    It learns from the loose candidates, each kind with equal weight; strict
+    matches score 1.  Its features are the votes for and against and the kind;
+    Newton steps with a ridge penalty fit it to the weighted patterns.
     """
     table, truth = np.array(PATTERNS), estimate_truth(counts)
+    loose = table[:, 1] != 1
     features = np.hstack([table[:, 1:] == 1, table[:, 1:] == -1, table[:, :1] == np.arange(len(KINDS))]).astype(float)
-    weights = counts / max(counts.sum(), 1) * 1000 + 0.01
+    total = np.bincount(table[:, 0], counts * loose)
+    weights = loose * (counts / np.maximum(total, 1)[table[:, 0]] * 250 + 0.01)
     beta = np.zeros(features.shape[1])
     for _ in range(25):
         score = 1 / (1 + np.exp(-features @ beta))
         slope = features.T @ (weights * (truth - score)) - 0.1 * beta
         curve = (features * (weights * score * (1 - score))[:, None]).T @ features + 0.1 * np.eye(len(beta))
         beta += np.linalg.solve(curve, slope)
-    return 1 / (1 + np.exp(-features @ beta))
+    return np.where(loose, 1 / (1 + np.exp(-features @ beta)), 1.0)
 
 
 _CANDIDATES = "doc_id bigint, spans array<struct<start:bigint,kind:int,end:bigint,strict:boolean,pattern:int>>"

@@ -73,6 +73,24 @@ def test_classifier_learns_which_voters_to_trust():
     assert score[(3, -1, 1, 1, 1)] > personal_data.ACCEPT > 0.5 > score[(0, -1, 0, 1, 0)] > score[(3, -1, -1, 0, -1)]
 
 
+@pytest.mark.parametrize("strict", [100, 1000, 100_000, 10_000_000])
+@pytest.mark.parametrize("one_in", [10, 100])
+@pytest.mark.parametrize("others", [0, 5])
+def test_loose_phones_are_found_at_every_corpus_size(strict, one_in, others):
+    """The phone numbers are made up for the test."""
+    loose = strict // one_in
+    texts = {"so +1 (555) 010-0199": strict, "phone (555) 010-0199": loose, "order 555 010 0199": others * loose, "so 555 010 0199": others * loose}
+    counts, pattern = np.zeros(len(personal_data.PATTERNS), np.int64), {}
+    for text, n in texts.items():
+        found = personal_data.base_spans(text)
+        (kind, start, end), = found or personal_data.loose_spans(text, found)
+        pattern[text] = personal_data.PATTERNS.index((kind, *personal_data.votes(text, kind, start, end, bool(found))))
+        counts[pattern[text]] += n
+    score = personal_data.train_classifier(counts)
+    accepted = [text for text, n in texts.items() if n and score[pattern[text]] >= personal_data.ACCEPT]
+    assert accepted == ["so +1 (555) 010-0199", "phone (555) 010-0199"]
+
+
 # --- languages
 
 WORDS = {"xx": "la mivo taru sel benda komi".split(), "yy": "qur shtek wolg ptri zzek hrum".split()}
