@@ -152,5 +152,11 @@ def with_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
 
 
 def keep_known(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> DataFrame:
-    """Documents in a language that the table's own labels teach; only texts without letters go."""
-    return with_language(docs, train_filter(docs, train_docs)).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Documents in a language that the table's own labels teach; only texts without letters go.
+
+    Without any label there is no language to learn, and every text with a letter stays.
+    """
+    model = train_filter(docs, train_docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return with_language(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)

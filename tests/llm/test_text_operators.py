@@ -116,6 +116,13 @@ def test_nothing_to_learn_from_gives_unknown(spark):
     assert [r.lang_pred for r in language.with_language(docs(spark, ["some text"]), model).collect()] == ["und"]
 
 
+@pytest.mark.parametrize("label", [None, "xx"])
+def test_only_texts_without_letters_go(spark, label):
+    table = docs(spark, ["some text", None, "", "12 !?", "é", "12\nмир"], [label] * 6)
+    kept = language.keep_known(table)
+    assert kept.columns == table.columns and sorted(r.doc_id for r in kept.collect()) == [0, 4, 5]
+
+
 def test_held_out_accuracy_on_the_tables(spark, sf_dir):
     truth = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang")
     rows = jobs.document_languages(spark, sf_dir).where("held_out").join(truth, "doc_id").collect()
