@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laptrace.llm import contamination, language, mixing, neighbours, page_text, personal_data, piece_counts, sharding, simhash, token_store
+from laptrace.llm import contamination, language, license_notices, mixing, neighbours, page_text, personal_data, piece_counts, sharding, simhash, token_store, whitening
 from laptrace.session import shared_dir
 
 
@@ -96,3 +96,46 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
     counts = [f"n_{kind}" for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find license notices in every document, those with small spelling differences too.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` count the
+    main phrases where they stand word for word; ``labels`` names all notices.
+    ``score`` is the best notice's share of unchanged letters, 0 without any.
+    """
+    base = [phrase for phrase, _ in license_notices.BASE_NOTICES]
+    found = license_notices.find_notices(_table(spark, data_dir, "documents"))
+    exact = F.filter("notices", lambda n: n["phrase"].isin(base) & (n["edits"] == 0))
+    words = F.transform(exact, lambda n: n["word"])
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+
+    sure = F.array_max(F.transform("notices", lambda n: F.greatest(1 - n["edits"] / F.length(n["phrase"]), F.lit(0.0))))
+    return found.select(
+        "doc_id", "n_words", F.size(exact).cast("long").alias("n_base"), F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"), labels(exact).alias("base_labels"), labels(F.col("notices")).alias("labels"),
+        F.coalesce(sure, F.lit(0.0)).alias("score"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all embeddings, their entries rounded down to 64ths; one row for each vector and component.
+
+    ``deviation`` is the squared distance from the mean, times the squared
+    number of vectors: a whole number, or null beyond the range of a long.
+    """
+    rows = whitening.finite_vectors(_table(spark, data_dir, "embeddings"), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    result = whitening.whiten(rows.select("vec_id", steps.alias("steps")), "steps")
+    n, sums = result.fit.n, F.array(*[F.lit(int(s)) for s in result.fit.sums]).cast("array<bigint>")
+    apart = F.zip_with("steps", sums, lambda x, s: x * n - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(float(e)) for e in result.explained]).cast("array<double>")
+    each = result.rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "at").alias("explained"), F.lit(result.identity_error).alias("identity_error"),
+    )
