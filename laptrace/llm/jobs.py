@@ -134,7 +134,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     apart = F.zip_with("steps", sums, lambda x, s: x * n - s)
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     explained = F.array(*[F.lit(float(e)) for e in result.explained]).cast("array<double>")
-    each = result.rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    # In a step of its own, else the deviation would be worked out again for every component.
+    each = result.rows.select("vec_id", "whitened", deviation.alias("deviation"))
+    each = each.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
     return each.select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
         F.get(explained, "at").alias("explained"), F.lit(result.identity_error).alias("identity_error"),
