@@ -12,7 +12,7 @@ import pytest
 
 from laptrace.session import local_session
 
-TABLES = ["samples", "sessions", "cars", "tracks", "drivers"]
+TABLES = ["samples", "sessions", "cars", "tracks", "drivers", "track_corners"]
 
 
 def data_root() -> str:

@@ -79,7 +79,7 @@ def test_report_and_confusion_on_rule_made_predictions(spark):
 @pytest.mark.parametrize("name", ["logistic", "forest"])
 def test_classifiers_beat_majority_class(spark, sf_dir, name):
     report = jobs._report(spark, sf_dir, name).toPandas()
-    train, test = jobs._classifier_data(spark, sf_dir, "balanced_weight")
+    train, test, _ = jobs._classifier_rows(spark, sf_dir)
     majority = train.groupBy("track_section").count().orderBy(F.desc("count")).first()[0]
     base = ops.per_class_report(test.withColumn("pred_section", F.lit(majority)), "base").toPandas()
     assert report.f1.mean() > base.f1.mean()
