@@ -9,6 +9,8 @@ preprocessing it was trained with.
 
 from __future__ import annotations
 
+from dataclasses import astuple, dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
@@ -18,6 +20,22 @@ from pyspark.sql import functions as F
 
 SECTIONS = ["ACCELERATION", "BRAKING", "CORNER", "STRAIGHT"]
 
+
+@dataclass(frozen=True)
+class TreeCounts:
+    """Trees of the forests and rounds of the boosted models; fewer make a quick trial run."""
+
+    forest: int = 200
+    boosted_classifier: int = 300
+    boosted_regressor: int = 400
+
+    @property
+    def tag(self) -> str:
+        return "-".join(map(str, astuple(self)))
+
+
+TREES = TreeCounts()
+
 # Classifier inputs: driving signals, without the three the section rule reads directly.
 CLASSIFIER_FEATURES = [
     "speed_kmh", "speed_delta_kmh_s", "steer_norm", "current_engine_rpm", "gear", "understeer_index",
@@ -109,7 +127,7 @@ def logistic_pipeline(train: DataFrame, cols: list[str], max_iter: int = 1000) -
     return Pipeline(stages=[label_indexer(), standardizer(train, cols), assembler(cols, "z_"), lr])
 
 
-def forest_classifier_pipeline(cols: list[str], trees: int = 200, depth: int = 15, seed: int = 42) -> Pipeline:
+def forest_classifier_pipeline(cols: list[str], trees: int, depth: int = 15, seed: int = 42) -> Pipeline:
     rf = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=seed, weightCol="weight", maxBins=64
     )
@@ -117,7 +135,7 @@ def forest_classifier_pipeline(cols: list[str], trees: int = 200, depth: int = 1
 
 
 def boosted_classifier_pipeline(
-    cols: list[str], rounds: int = 300, depth: int = 6, rate: float = 0.1, seed: int = 42
+    cols: list[str], rounds: int, depth: int = 6, rate: float = 0.1, seed: int = 42
 ) -> Pipeline:
     """Gradient-boosted trees, one binary model per class (one-vs-rest), trained in parallel."""
     gbt = GBTClassifier(
@@ -144,7 +162,7 @@ def ridge_pipeline(train: DataFrame, cols: list[str], alpha: float) -> Pipeline:
     return Pipeline(stages=[standardizer(train, cols), assembler(cols, "z_"), lr])
 
 
-def forest_regressor_pipeline(cols: list[str], trees: int = 200, depth: int = 12, seed: int = 42) -> Pipeline:
+def forest_regressor_pipeline(cols: list[str], trees: int, depth: int = 12, seed: int = 42) -> Pipeline:
     rf = RandomForestRegressor(
         labelCol="delta_time_s", numTrees=trees, maxDepth=depth, minInstancesPerNode=5, featureSubsetStrategy="all",
         seed=seed, maxBins=64,
@@ -152,7 +170,7 @@ def forest_regressor_pipeline(cols: list[str], trees: int = 200, depth: int = 12
     return Pipeline(stages=[assembler(cols), rf])
 
 
-def boosted_regressor_pipeline(cols: list[str], rounds: int = 400, depth: int = 6, rate: float = 0.05, seed: int = 42) -> Pipeline:
+def boosted_regressor_pipeline(cols: list[str], rounds: int, depth: int = 6, rate: float = 0.05, seed: int = 42) -> Pipeline:
     gbt = GBTRegressor(
         labelCol="delta_time_s", maxIter=rounds, maxDepth=depth, stepSize=rate, subsamplingRate=0.8,
         featureSubsetStrategy="0.8", minInstancesPerNode=5, seed=seed,

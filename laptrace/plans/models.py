@@ -8,17 +8,24 @@ the same model fit it once.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laptrace.operators import clustering
 from laptrace.operators import corners as corner_ops
 from laptrace.operators import models as ops
-from laptrace.operators.pipeline import RAW_FEATURE_INPUTS, build_features
+from laptrace.operators import pace
+from laptrace.operators.pipeline import RAW_FEATURE_INPUTS, build_features, lap_summary_from_samples
+from laptrace.operators.sessions import latest_manifests
 from laptrace.plans import store
+from laptrace.plans.sessions import lap_completeness
 from laptrace.plans.sql_parts import SECTION, clean_cte
 from laptrace.session import shared_dir
 from laptrace.sources.samples import SAMPLE_COLUMNS, distinct_samples, read_samples, samples_path
+from laptrace.sources.tables import read_table
 
 CLASSIFIERS = ["logistic", "forest", "boosted"]
 REGRESSORS = ["linear", "ridge", "forest", "boosted"]
@@ -88,8 +95,8 @@ def _fit_classifier(spark: SparkSession, train: DataFrame, key: str, name: str):
     weighted = _weighted(train, name)
     builders = {
         "logistic": lambda: ops.logistic_pipeline(weighted, cols),
-        "forest": lambda: ops.forest_classifier_pipeline(cols),
-        "boosted": lambda: ops.boosted_classifier_pipeline(cols),
+        "forest": lambda: ops.forest_classifier_pipeline(cols, ops.TREES.forest),
+        "boosted": lambda: ops.boosted_classifier_pipeline(cols, ops.TREES.boosted_classifier),
     }
     return store.fitted(spark, f"classifier_{name}", key, builders[name], weighted)
 
@@ -121,7 +128,7 @@ def section_predictions(spark: SparkSession, data_dir: str, names: list[str]) ->
                 "track_section", "pred_section",
             )
 
-        own = store.stored_table(spark, f"section_predictions_{name}", key, build)
+        own = store.stored_table(spark, f"section_predictions_{name}_{ops.TREES.tag}", key, build)
         out = own if out is None else out.unionByName(own)
     return out
 
@@ -232,8 +239,8 @@ def regressor(spark: SparkSession, data_dir: str, name: str):
     builders = {
         "linear": lambda: ops.ridge_pipeline(train, cols, 0.0),
         "ridge": lambda: ops.ridge_pipeline(train, cols, 1.0),
-        "forest": lambda: ops.forest_regressor_pipeline(cols),
-        "boosted": lambda: ops.boosted_regressor_pipeline(cols),
+        "forest": lambda: ops.forest_regressor_pipeline(cols, ops.TREES.forest),
+        "boosted": lambda: ops.boosted_regressor_pipeline(cols, ops.TREES.boosted_regressor),
     }
     return store.fitted(spark, f"regressor_{name}", key, builders[name], train), test
 
@@ -282,10 +289,13 @@ def _all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delta_time_regressor_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the four regressors, save the best with its preprocessing, report held-out error."""
+    """Train the four regressors, save the best with its preprocessing, report held-out error and the fit."""
     metrics = _all_metrics(spark, data_dir)
     export_models(spark, data_dir, classifiers=False)
-    return metrics
+    train, _ = _regressor_data(spark, data_dir)
+    fits = [ops.regression_metrics(regressor(spark, data_dir, n)[0].transform(train), n) for n in REGRESSORS]
+    fit = reduce(DataFrame.unionByName, fits).select("model", F.col("rmse").alias("train_rmse"))
+    return metrics.join(fit, "model").select(*metrics.columns, "train_rmse")
 
 
 def regressor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,13 +333,44 @@ def residual_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- lap time
+
+
+def _lap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete laps with their driving signals, car, track, driver and weather."""
+    samples = distinct_samples(spark, data_dir, RAW_FEATURE_INPUTS)
+    signals = lap_summary_from_samples(samples).select("session_id", "lap_number", *[c for c in pace.SCALES + pace.SIGNALS if c != "length_m"])
+    complete = lap_completeness(spark, data_dir).where("complete AND lap_time_s IS NOT NULL")
+    tracks = read_table(spark, data_dir, "tracks").select("track_id", "length_m")
+    manifests = latest_manifests(read_table(spark, data_dir, "sessions")).select("session_id", "started_at", *pace.CATEGORIES)
+    return (
+        complete.select("session_id", "lap_number", "lap_time_s")
+        .join(signals, ["session_id", "lap_number"])
+        .join(manifests.join(tracks, "track_id", "left"), "session_id")
+    )
+
+
+def lap_time_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """The saved lap time model, its training laps and the laps of later sessions."""
+    laps = _lap_rows(spark, data_dir).withColumn("log_time", F.log(F.greatest("lap_time_s", F.lit(1e-3))))
+    key = _raw_key(spark, data_dir)
+    laps = store.stored_table(spark, "lap_model_rows", f"{key}_{store.digest(read_table(spark, data_dir, 'sessions'))}", lambda: laps)
+    later = pace.later_sessions(laps)
+    train, test = laps.join(later, "session_id", "left_anti"), laps.join(later, "session_id", "left_semi")
+    return store.fitted(spark, "lap_time", store.digest(train), lambda: pace.lap_time_pipeline(train), train), train, test
+
+
+def lap_time_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lap times of later sessions against those predicted from driving signals, car, track, driver and weather."""
+    model, _, test = lap_time_model(spark, data_dir)
+    return model.transform(test).select("session_id", "lap_number", "lap_time_s", "predicted_s")
+
+
 # ----------------------------------------------------------------- export
 
 
 def export_models(spark: SparkSession, data_dir: str, classifiers: bool = True, regressors: bool = True) -> DataFrame:
     """Save the winning classifier and regressor, reload them and check predictions are identical."""
-    from pyspark.ml import PipelineModel
-
     rows = []
     base = shared_dir(spark, f"models/best_{store.digest(read_samples(spark, samples_path(data_dir)), SAMPLE_COLUMNS)}")
     checks = []
