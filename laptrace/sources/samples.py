@@ -162,26 +162,3 @@ __all__ = [
     "read_samples",
     "samples_path",
 ]
-
-
-def read_raw_csv(spark: SparkSession, path: str, index_column: str | None = None) -> DataFrame:
-    """Read logger CSV exports (headed, first column the row index) into the sample schema.
-
-    Columns are matched by name and cast to the declared types; the first
-    column becomes ``sample_idx`` and, when the files carry no
-    ``session_id`` column, each file's path is hashed into one.  Unknown
-    columns are kept as they are.
-    """
-    raw = spark.read.option("header", True).csv(path).select("*", F.col("_metadata.file_path").alias("_file"))
-    first = index_column or raw.columns[0]
-    df = raw.withColumnRenamed(first, "sample_idx") if first != "sample_idx" else raw
-    if "session_id" not in df.columns:
-        df = df.withColumn("session_id", F.abs(F.xxhash64("_file")))
-    typed = []
-    for f in SAMPLE_SCHEMA.fields:
-        if f.name in df.columns:
-            typed.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            typed.append(F.lit(None).cast(f.dataType).alias(f.name))
-    extra = [c for c in df.columns if c not in SAMPLE_COLUMNS and c != "_file"]
-    return df.select(*typed, *extra)

@@ -5,31 +5,45 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
-from laptrace.sources.samples import SAMPLE_COLUMNS, parse_flags, read_raw_csv, read_samples, samples_path
+from laptrace.sources.captures import import_captures
+from laptrace.sources.samples import SAMPLE_COLUMNS, parse_flags
 from laptrace.sources.tables import read_csv, register_views, write_csv
 
 
-def test_raw_csv_round_trip(spark, small_dir):
-    raw = read_samples(spark, samples_path(small_dir)).filter(F.col("session_id") == 102064702298897154)
-    out = os.path.join(tempfile.mkdtemp(prefix="laptrace-test-csv-"), "export")
-    cols = ["sample_idx"] + [c for c in SAMPLE_COLUMNS if c not in ("sample_idx", "session_id")]
-    raw.select(*cols).coalesce(1).write.option("header", True).option(
-        "timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    ).csv(out)
-    back = read_raw_csv(spark, out)
-    assert back.columns[: len(SAMPLE_COLUMNS)] == SAMPLE_COLUMNS
-    assert back.select("session_id").distinct().count() == 1
-    a = raw.drop("session_id").orderBy("sample_idx").collect()
-    b = back.drop("session_id").orderBy("sample_idx").select(*[c for c in SAMPLE_COLUMNS if c != "session_id"]).collect()
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        for c in x.asDict():
-            if isinstance(x[c], float) and x[c] != x[c]:
-                assert y[c] != y[c] or y[c] is None
-            else:
-                assert x[c] == y[c], c
+#: Captures made up for the test: other orders, unknown columns, unreadable values, quotes and line breaks.
+CAPTURES = {
+    "session_id=7/a.csv": """index,lap_number,current_lap_time,speed,gear,note
+0,1,0.1,10.5,2,"a, ""b""
+c"
+1,1,0.2,fast,3.7,
+1,1,0.2,fast,3.7,
+x9,1,0.3,NaN,,
+""",
+    "session_id=7/b.csv": """\ufeff"",speed,"current_lap_time",ts,lap_number,wheel_on_rumble_strip_rear_left
+2,30.25,0.4,2026-03-01 10:00:00.123456,2,True,spare
+""",
+    "other/c.csv": "i,current_lap_time,lap_number\r\n5,1e-3, 4 \r\n",
+    "other/empty.csv": "",
+}
+
+
+def test_captures_keep_what_they_cannot_read(spark):
+    root = tempfile.mkdtemp(prefix="laptrace-test-csv-")
+    for name, text in CAPTURES.items():
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    table = import_captures(spark, root)
+    assert table.columns == [*SAMPLE_COLUMNS, "rescued"]
+    rows = {(r.session_id, r.sample_idx): r for r in table.collect()}
+    assert len(rows) == 5 and table.count() == 5
+    assert (rows[7, 0].speed, rows[7, 0].gear, rows[7, 0].rescued) == (10.5, 2, 'note=a, "b"\nc')
+    assert (rows[7, 1].speed, rows[7, 1].gear, rows[7, 1].rescued) == (None, None, "gear=3.7;speed=fast")
+    assert (rows[7, None].speed, rows[7, None].current_lap_time, rows[7, None].rescued) == (None, 0.3, "sample_idx=x9")
+    assert (rows[7, 2].speed, rows[7, 2].lap_number, rows[7, 2].ts.microsecond) == (30.25, 2, 123456)
+    assert rows[7, 2].wheel_on_rumble_strip_rear_left is True and rows[7, 2].rescued == "column_7=spare"
+    (other,) = (r for r in rows.values() if r.session_id != 7)
+    assert (other.sample_idx, other.current_lap_time, other.lap_number, other.rescued) == (5, 1e-3, 4, None)
 
 
 def test_summary_csv_round_trip(spark):
