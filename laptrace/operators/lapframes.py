@@ -87,8 +87,12 @@ def lap_frames(
     order: list[Column] | None = None,
     bucket: Column | None = None,
 ) -> DataFrame:
-    """``positioned`` then ``with_halos``: ready for ``chunk_window`` frames."""
-    return with_halos(positioned(df, order, bucket), before, after, rows_per_chunk)
+    """``positioned`` then ``with_halos``: ready for ``chunk_window`` frames.
+
+    Rows that bring their position by sample index, ``pos``, keep it.
+    """
+    known = "pos" in df.columns and order is None
+    return with_halos(df if known else positioned(df, order, bucket), before, after, rows_per_chunk)
 
 
 def is_chunked(df: DataFrame) -> bool:

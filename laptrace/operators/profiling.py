@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laptrace.operators.lapframes import positioned
+from laptrace.operators.partials import comoments, group_parts, merge_comoments
 from laptrace.operators.quantiles import exact_quantiles
 
 PROBS = [0.25, 0.5, 0.75]
@@ -55,20 +57,22 @@ def column_null_profile(df: DataFrame) -> DataFrame:
 def duplicate_rows(df: DataFrame, ignore: tuple[str, ...] = ("sample_idx", "received_at")) -> DataFrame:
     """Per session: rows, rows repeating another when ``ignore`` columns are left out, and exact repeats.
 
-    Two chained aggregations, each on already reduced data: exact groups,
-    then groups without the ignored columns.
+    Only a hash of each row is exchanged.  Rows whose hash occurs once have
+    no repeat; the few others are then compared in full.
     """
-    cols = df.columns
-    exact = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    loose_cols = [c for c in cols if c not in ignore]
-    loose = exact.groupBy(*loose_cols).agg(F.sum("_n").alias("_n"))
-    a = exact.groupBy("session_id").agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("_exact"))
-    b = loose.groupBy("session_id").agg(F.count(F.lit(1)).alias("_loose"))
-    return a.join(b, "session_id").select(
-        "session_id",
-        F.col("rows").cast("long").alias("rows"),
-        (F.col("rows") - F.col("_loose")).cast("long").alias("duplicate_rows"),
-        (F.col("rows") - F.col("_exact")).cast("long").alias("exact_repeats"),
+    compared = [c for c in df.columns if c not in ignore]
+    hashed = df.withColumn("_hash", F.xxhash64(*compared))
+    counts = hashed.groupBy("session_id", "_hash").agg(F.count(F.lit(1)).alias("_n"))
+    totals = counts.groupBy("session_id").agg(F.sum("_n").alias("rows"))
+    # Checkpointed, so that the planner knows its size and leaves the whole rows where they are if it is small.
+    again = counts.where("_n > 1").select("session_id", "_hash").checkpoint()
+    exact = hashed.join(again, ["session_id", "_hash"], "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    loose = exact.groupBy(*compared).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_exact"))
+    extra = loose.groupBy("session_id").agg(
+        F.sum(F.col("_n") - 1).alias("duplicate_rows"), F.sum(F.col("_n") - F.col("_exact")).alias("exact_repeats")
+    )
+    return totals.join(extra, "session_id", "left").select(
+        "session_id", "rows", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("duplicate_rows", "exact_repeats")]
     )
 
 
@@ -186,9 +190,8 @@ def box_stats(long: DataFrame, by: list[str]) -> DataFrame:
 def density_profile(values: DataFrame, by: list[str], points: int = 100) -> DataFrame:
     """Gaussian kernel density at ``points`` even points per group (bandwidth ``std * n^(-1/5)``).
 
-    Every value contributes to each point; the sum runs as a grouped
-    aggregate with partial aggregation, so only ``groups x points`` partial
-    rows per task are shuffled.
+    Every value contributes to each point.  A task adds up all points of a
+    group in one array, and only these arrays are exchanged.
     """
     vals = values.filter(F.col("value").isNotNull())
     stats = (
@@ -203,16 +206,21 @@ def density_profile(values: DataFrame, by: list[str], points: int = 100) -> Data
         .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
     )
     medians = exact_quantiles(vals, by, [0.5]).select(*by, F.col("quantiles")[0].alias("median"))
-    stats = stats.join(medians, by)
-    grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    x = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1)
-    kern = F.exp(-F.pow((x - F.col("value")) / F.col("h"), 2) / 2) / (F.col("h") * math.sqrt(2 * math.pi))
-    pts = vals.join(stats, by).select(*by, "value", "n", "lo", "hi", "h", "median", grid)
-    return pts.groupBy(*by, "point", "lo", "hi", "median").agg(F.avg(kern).alias("density")).select(
+    steps = np.linspace(0, 1, points)
+
+    def kernels(rows: np.ndarray) -> np.ndarray:
+        value, lo, hi, h = rows.T
+        x = lo[0] + steps * (hi[0] - lo[0])
+        return np.exp(-(((x - value[:, None]) / h[0]) ** 2) / 2).sum(axis=0)
+
+    placed = vals.join(stats.select(*by, "lo", "hi", "h"), by).select(*by, "value", "lo", "hi", "h")
+    sums = group_parts(placed, by, kernels, lambda parts: parts.sum(axis=0))
+    whole = sums.join(stats, by).join(medians, by).select("*", F.posexplode("part").alias("point", "total"))
+    return whole.select(
         *by,
-        F.col("point").cast("int").alias("point"),
-        x.alias("speed_kmh"),
-        "density",
+        "point",
+        (F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1)).alias("speed_kmh"),
+        (F.col("total") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"),
         "median",
         F.col("lo").alias("min"),
         F.col("hi").alias("max"),
@@ -236,27 +244,25 @@ def percentile_curve(values: DataFrame, by: list[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, by: list[str], signals: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of signals (and each with itself), on rows where both are present.
 
-    Each row is unpivoted with ``stack`` (a generator that stays in
-    generated code) into one ``(pair, x, y)`` row per unordered pair, so the
-    aggregation holds three co-moment buffers per group instead of a few
-    hundred side by side, and the partial aggregate keeps the shuffle at
-    groups x pairs rows. Both orders of each pair are emitted afterwards.
+    Each task reduces its rows to one matrix of co-moments for each group;
+    only these matrices are exchanged and merged.
     """
-    pairs = [(a, b) for i, a in enumerate(signals) for b in signals[i:]]
-    cells = [c for k, (a, b) in enumerate(pairs) for c in (F.lit(k), F.col(a).cast("double"), F.col(b).cast("double"))]
-    long = df.select(*by, F.stack(F.lit(len(pairs)), *cells).alias("pair", "x", "y"))
-    moments = long.groupBy(*by, "pair").agg(
-        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy")
+    k = len(signals)
+    rows = df.select(*by, *[F.col(s).cast("double").alias(s) for s in signals])
+    moments = group_parts(rows, by, comoments, merge_comoments)
+    name = F.array(*[F.lit(s) for s in signals])
+    a, b = F.floor(F.col("cell") / k).cast("int"), (F.col("cell") % k).cast("int")
+
+    def cell(plane: int, row: Column, column: Column) -> Column:
+        return F.get("part", plane * k * k + row * k + column)
+
+    cells = moments.select("*", F.explode(F.sequence(F.lit(0), F.lit(k * k - 1))).alias("cell"))
+    sxx, syy, sxy = cell(2, a, b), cell(2, b, a), cell(3, a, b)
+    den = F.sqrt(sxx * syy)
+    r = F.when(a == b, F.when(sxx > 0, 1.0)).otherwise(F.when(den > 0, sxy / den))
+    return cells.where(cell(0, a, b).isNotNull()).select(
+        *by, F.get(name, a).alias("signal_a"), F.get(name, b).alias("signal_b"), r.alias("r")
     )
-    first = F.array(*[F.lit(a) for a, _ in pairs])[F.col("pair")]
-    second = F.array(*[F.lit(b) for _, b in pairs])[F.col("pair")]
-    den = F.sqrt(F.col("sxx") * F.col("syy"))
-    same = first == second
-    r = F.when(same, F.when(F.col("sxx") != 0, F.lit(1.0))).otherwise(F.when(den != 0, F.col("sxy") / den))
-    fwd = F.struct(first.alias("signal_a"), second.alias("signal_b"), r.alias("r"))
-    rev = F.struct(second.alias("signal_a"), first.alias("signal_b"), r.alias("r"))
-    both = F.when(same, F.array(fwd)).otherwise(F.array(fwd, rev))
-    return moments.select(*by, F.inline(both)).select(*by, "signal_a", "signal_b", "r")
 
 
 def top_correlations(corr: DataFrame, target: str, k: int = 8) -> DataFrame:

@@ -120,25 +120,15 @@ def distinct_samples(
 ) -> DataFrame:
     """Sample rows counted once, NaN as null, optionally racing laps only.
 
-    Only ``columns`` (plus the key and ``lap_number``) are read, so the scan
-    prunes the rest.  Resent packets share their key and are exact copies,
-    so one row per ``(session_id, sample_idx)`` is kept.
-
-    With ``by_lap=True`` the rows are hash-partitioned by lap and block of
-    sample indices (``_bucket``) and the repeats are removed inside those
-    partitions, so ranking rows within their lap (``lapframes.positioned``)
-    needs no further exchange, while a long lap still spreads over many
-    tasks.
+    They come from the stored clean copy of the samples (see ``stored``), of
+    which only ``columns``, the key and ``lap_number`` are read.  With
+    ``by_lap=True`` each row also has its position ``pos`` in its lap.
     """
-    keep = list(dict.fromkeys(KEY + ["lap_number"] + list(columns or SAMPLE_COLUMNS)))
-    df = read_samples(spark, samples_path(data_dir)).select(*keep)
-    if racing:
-        df = df.filter(F.col("lap_number") >= 1)
-    df = nan_as_null(df)
-    if by_lap:
-        df = df.withColumn("_bucket", F.floor(F.col("sample_idx") / INDEX_BUCKET))
-        return df.repartition(*LAP, "_bucket").dropDuplicates(["session_id", "lap_number", "_bucket", "sample_idx"])
-    return df.dropDuplicates(KEY)
+    from laptrace.sources.stored import clean_samples  # it builds on this module
+
+    keep = list(dict.fromkeys(KEY + ["lap_number"] + list(columns or SAMPLE_COLUMNS) + (["pos"] if by_lap else [])))
+    df = clean_samples(spark, data_dir).select(*keep)
+    return df.filter(F.col("lap_number") >= 1) if racing else df
 
 
 def racing_rows(df: DataFrame, first_lap: int = 1) -> DataFrame:
