@@ -194,25 +194,54 @@ def tire_degradation(df: DataFrame) -> DataFrame:
     return df.withColumn("tire_temp_deg_proxy", F.col("tire_temp_avg") - F.col("_first_temp")).drop("_first_temp")
 
 
+def _running(values: dict[str, Column], largest: dict[str, Column], w: WindowSpec) -> Column:
+    """Rows, mean and squared deviations of each of ``values`` and the maximum of each of ``largest`` so far."""
+    parts = []
+    for name, c in values.items():
+        n = F.count(c).over(w)
+        parts += [n.alias(f"{name}_n"), F.avg(c).over(w).alias(f"{name}_mean"), (F.var_pop(c).over(w) * n).alias(f"{name}_sq")]
+    return F.struct(*parts, *[F.max(c).over(w).alias(name) for name, c in largest.items()])
+
+
 def rolling_features(df: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
     """Trailing ``window``-row statistics within the lap; partial frames at lap start.
 
     Expects ``combined_slip_avg`` (see ``handling_indices``).  On chunked
     frames the halo must reach ``window - 1`` rows back.
+
+    Rows are cut into blocks as long as the frame.  A frame is then the end of
+    one block and the start of the next, so running results from both ends of
+    the blocks are enough, and the work does not grow with the frame.
     """
-    w = chunk_window(df).rowsBetween(-(window - 1), 0)
-    v = F.col("speed") * MS_TO_KMH
-    n = F.count(v).over(w)
+    df = lap_position(df).withColumn("_block", F.floor(F.col("pos") / window))
+    values = {"speed": F.col("speed") * MS_TO_KMH, "throttle": F.col("acceleration") / PEDAL_MAX, "slip": F.col("combined_slip_avg")}
+    largest = {"brake": F.col("brake") / PEDAL_MAX, "lat_g": F.abs(F.col("acceleration_x")) / GRAVITY}
+    block = Window.partitionBy(*LAP_KEYS, *(["_chunk"] if is_chunked(df) else []), "_block")
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("_to_end", _running(values, largest, block.orderBy(F.desc("pos")).rowsBetween(*so_far)))
+    df = df.withColumn("_from_start", _running(values, largest, block.orderBy("pos").rowsBetween(*so_far)))
+    whole = F.col("pos") % window == window - 1  # the frame is just this row's block
+    df = df.withColumn("_before", F.when(~whole, F.lag("_to_end", window - 1).over(chunk_window(df))))
+
+    def joined(name: str) -> tuple[Column, Column, Column]:
+        n1, n2 = (F.coalesce(F.col(f"{part}.{name}_n"), F.lit(0)) for part in ("_before", "_from_start"))
+        m1, m2 = (F.coalesce(F.col(f"{part}.{name}_mean"), F.lit(0.0)) for part in ("_before", "_from_start"))
+        s1, s2 = (F.coalesce(F.col(f"{part}.{name}_sq"), F.lit(0.0)) for part in ("_before", "_from_start"))
+        n = n1 + n2
+        share = F.when(n > 0, n1 / n)
+        return n, m2 + (m1 - m2) * share, s1 + s2 + (m1 - m2) * (m1 - m2) * n2 * share
+
+    n, mean, squares = joined("speed")
     return df.withColumns(
         {
-            "roll_speed_mean": F.avg(v).over(w),
-            "roll_speed_std": F.when(n > 0, F.coalesce(F.stddev_samp(v).over(w), F.lit(0.0))),
-            "roll_throttle_mean": F.avg(F.col("acceleration") / PEDAL_MAX).over(w),
-            "roll_brake_max": F.max(F.col("brake") / PEDAL_MAX).over(w),
-            "roll_lat_g_max": F.max(F.abs(F.col("acceleration_x")) / GRAVITY).over(w),
-            "roll_slip_mean": F.avg("combined_slip_avg").over(w),
+            "roll_speed_mean": mean,
+            "roll_speed_std": F.when(n > 1, F.sqrt(squares / (n - 1))).when(n == 1, 0.0),
+            "roll_throttle_mean": joined("throttle")[1],
+            "roll_brake_max": F.greatest("_before.brake", "_from_start.brake"),
+            "roll_lat_g_max": F.greatest("_before.lat_g", "_from_start.lat_g"),
+            "roll_slip_mean": joined("slip")[1],
         }
-    )
+    ).drop("_block", "_to_end", "_from_start", "_before")
 
 
 def equal_width_bin(

@@ -15,12 +15,14 @@ from laptrace.sources.samples import (
     INDEX_BUCKET,
     KEY,
     SAMPLE_COLUMNS,
+    SAMPLE_SCHEMA,
     distinct_samples,
     nan_as_null,
     parse_flags,
     read_samples,
     samples_path,
 )
+from laptrace.sources.stored import cleaned, source_files
 from laptrace.sources.tables import clustered, read_csv, write_csv, write_parquet, written
 from laptrace.sources.versions import latest_version, write_version
 
@@ -169,45 +171,59 @@ def summary_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- incremental
 
 
-def session_fingerprints(samples: DataFrame) -> DataFrame:
-    """Per session: racing row count and an order-independent hash of its distinct racing rows."""
-    racing = samples.filter(F.col("lap_number") >= 1).dropDuplicates(KEY)
-    h = F.xxhash64(*[F.col(c) for c in racing.columns])
-    return racing.groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(h.cast("decimal(38,0)")).cast("string").alias("digest")
-    )
+FILE = ["file_name", "file_size", "modified_ms"]
+
+
+def _file_sessions(rows: DataFrame) -> DataFrame:
+    """Which sessions each file of a scan holds; reads no other column."""
+    meta = F.col("_metadata")
+    return rows.select(
+        meta["file_name"].alias("file_name"), meta["file_size"].alias("file_size"),
+        F.unix_millis(meta["file_modification_time"]).alias("modified_ms"), "session_id",
+    ).distinct()
 
 
 def refresh_features(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
     """Bring the stored feature table at ``store`` up to date with the samples in ``data_dir``.
 
-    Sessions whose fingerprint is new or changed are rebuilt whole and their
-    partitions overwritten (dynamic partition overwrite, so other sessions
-    are untouched); then the fingerprints are recorded as a new version.  A stop
-    at any point only makes the next run rebuild those sessions again, so no
-    row is lost or repeated.
+    A ledger lists the sessions of every file read so far.  Sessions in new,
+    changed or missing files are rebuilt whole, from just the files that hold
+    them, and their partitions overwritten (dynamic partition overwrite, so
+    other sessions are untouched); then a new version of the ledger is
+    written.  A stop at any point only makes the next run rebuild those
+    sessions again, so no row is lost or repeated.  Without a change, no
+    sample is read.
     """
-    raw = read_samples(spark, samples_path(data_dir))
-    prints = session_fingerprints(raw.select(*SAMPLE_COLUMNS)).checkpoint(eager=True)
-    seen_path = f"{store}/_sessions"
-    table_path = f"{store}/features"
-    seen = latest_version(spark, seen_path)
-    if seen is None:
-        seen = spark.createDataFrame([], "session_id long, rows long, digest string")
-    todo = prints.join(seen, ["session_id", "rows", "digest"], "left_anti").select("session_id")
-    samples = distinct_samples(spark, data_dir, pipeline.RAW_FEATURE_INPUTS, by_lap=True).join(
-        todo, "session_id", "left_semi"
-    )
-    feats = pipeline.build_features(samples)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        clustered(feats, ["session_id"], "sample_idx").write.mode("overwrite").partitionBy("session_id").parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    merged = seen.join(prints.select("session_id"), "session_id", "left_anti").unionByName(prints)
-    write_version(merged, seen_path)
-    return spark.read.parquet(table_path)
+    paths: dict[tuple, list[str]] = {}
+    for path, size, modified in source_files(spark, samples_path(data_dir)):
+        name = path.rsplit("/", 1)[-1]
+        if name[0] not in "._":
+            paths.setdefault((name, size, modified), []).append(path)
+    table_path, ledger_path = f"{store}/features", f"{store}/_files"
+    ledger = latest_version(spark, ledger_path)
+    if ledger is None:
+        ledger = spark.createDataFrame([], "file_name string, file_size long, modified_ms long, session_id long")
+    present = spark.createDataFrame(list(paths) or [("", 0, 0)], "file_name string, file_size long, modified_ms long")
+    known = {tuple(r) for r in ledger.select(*FILE).distinct().collect()}  # as many rows as the folder has files
+    if known != set(paths):
+        new = [p for key, own in paths.items() if key not in known for p in own]
+        kept = ledger.join(present, FILE, "left_semi")
+        fresh = _file_sessions(spark.read.schema(SAMPLE_SCHEMA).parquet(*new)) if new else ledger.limit(0)
+        gone = ledger.join(present, FILE, "left_anti")
+        todo = fresh.select("session_id").union(gone.select("session_id")).distinct().checkpoint()
+        ledger = kept.unionByName(fresh).checkpoint()
+        holding = [p for r in ledger.join(todo, "session_id").select(*FILE).distinct().collect() for p in paths[tuple(r)]]
+        if holding:
+            raw = spark.read.schema(SAMPLE_SCHEMA).parquet(*holding).join(todo, "session_id", "left_semi").where("lap_number >= 1")
+            feats = pipeline.build_features(cleaned(raw.select(*KEY, "lap_number", *pipeline.RAW_FEATURE_INPUTS)).drop("index_block"))
+            previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+            try:
+                clustered(feats, ["session_id"], "sample_idx").write.mode("overwrite").partitionBy("session_id").parquet(table_path)
+            finally:
+                spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        ledger = write_version(ledger, ledger_path)
+    return spark.read.parquet(table_path).join(ledger.select("session_id").distinct(), "session_id", "left_semi")
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,9 @@ def source_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(files)
 
 
-def _cleaned(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each sample key, NaN as null, with its position ``pos`` in its lap."""
-    rows = nan_as_null(read_samples(spark, path)).withColumn("index_block", F.floor(F.col("sample_idx") / INDEX_BUCKET))
+def cleaned(raw: DataFrame) -> DataFrame:
+    """One row for each sample key of ``raw``, NaN as null, with its position ``pos`` in its lap."""
+    rows = nan_as_null(raw).withColumn("index_block", F.floor(F.col("sample_idx") / INDEX_BUCKET))
     rows = rows.repartition(*BUCKET_KEYS).dropDuplicates([*BUCKET_KEYS, "sample_idx"])
     return positioned(rows.withColumn("_bucket", F.col("index_block")))
 
@@ -63,7 +63,7 @@ def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
             f"CLUSTERED BY ({', '.join(BUCKET_KEYS)}) SORTED BY (sample_idx) INTO {buckets} BUCKETS"
         )
         return spark.table(name)
-    rows = _cleaned(spark, samples_path(data_dir)).repartition(buckets, *BUCKET_KEYS)  # one file for each bucket
+    rows = cleaned(read_samples(spark, samples_path(data_dir))).repartition(buckets, *BUCKET_KEYS)  # one file for each bucket
     writer = rows.write.mode("overwrite").bucketBy(buckets, *BUCKET_KEYS).sortBy("sample_idx")
     writer.option("path", path).saveAsTable(name)
     return spark.table(name)

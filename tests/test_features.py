@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from laptrace.functions.expressions import row_mean
 from laptrace.operators import features as fx
+from laptrace.operators.lapframes import lap_frames, primary
 from laptrace.plans import features as jobs
 from tests.conftest import assert_frames_match, run_sql
 
@@ -121,3 +123,24 @@ def test_chunked_frames_equal_whole_lap_windows(spark, data_dir):
     assert len(whole) == len(chunked)
     pd_testing = __import__("pandas").testing
     pd_testing.assert_frame_equal(whole, chunked, check_exact=False, rtol=1e-9, atol=1e-9)
+
+
+@pytest.mark.parametrize("window", [1, 2, 7, 40])
+def test_rolling_statistics_equal_sliding_frames(spark, window):
+    """Made-up laps, longer and shorter than the frame, with missing and constant speeds, in chunks with halos."""
+    rng = np.random.default_rng(8)
+    rows = [
+        (lap, i, None if rng.random() < 0.2 else 50.0 if lap == 2 else float(rng.normal(50, 9)), int(rng.integers(0, 256)), int(rng.integers(0, 256)), float(rng.normal()), float(rng.random()))
+        for lap, n in ((1, 100), (2, 33), (3, 5)) for i in range(n)
+    ]
+    df = spark.createDataFrame(rows, "lap_number int, sample_idx long, speed double, acceleration int, brake int, acceleration_x double, combined_slip_avg double")
+    df = df.withColumn("session_id", F.lit(1).cast("long"))
+    got = primary(fx.rolling_features(lap_frames(df, before=40, after=0, rows_per_chunk=41), window)).toPandas()
+    for _, lap in got.groupby("lap_number"):
+        lap = lap.sort_values("sample_idx")
+        frame = lap.assign(v=lap.speed * 3.6, t=lap.acceleration / 255, b=lap.brake / 255, g=lap.acceleration_x.abs() / 9.81).rolling(window, min_periods=1)
+        assert np.allclose(lap.roll_speed_mean, frame.v.mean(), equal_nan=True)
+        std = [np.nan if not len(w := x[~np.isnan(x)]) else w.std(ddof=1) if len(w) > 1 else 0.0 for x in (lap.speed.to_numpy(float)[max(0, i - window + 1) : i + 1] * 3.6 for i in range(len(lap)))]
+        assert np.allclose(lap.roll_speed_std, std, equal_nan=True, atol=1e-9)
+        for column, want in (("roll_throttle_mean", frame.t.mean()), ("roll_brake_max", frame.b.max()), ("roll_lat_g_max", frame.g.max()), ("roll_slip_mean", frame.combined_slip_avg.mean())):
+            assert np.allclose(lap[column], want), column

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from laptrace.operators import profiling as ops
+from laptrace.operators.partials import comoments, merge_comoments
 from laptrace.plans import profiling as jobs
 from tests.conftest import assert_frames_match, run_sql
 
@@ -75,3 +76,18 @@ def test_constant_correlation_is_null(spark):
     df = spark.createDataFrame([(1, 5.0, float(i)) for i in range(5)], "session_id long, a double, b double")
     rows = {(r.signal_a, r.signal_b): r.r for r in ops.correlation_matrix(df, ["session_id"], ["a", "b"]).collect()}
     assert rows[("a", "b")] is None and rows[("a", "a")] is None and rows[("b", "b")] == 1.0
+
+
+def test_comoments_of_parts_merge_to_those_of_all_rows():
+    """Made-up signals: one constant, one large, values missing at random; parts of any size, one without a pair."""
+    rng = np.random.default_rng(9)
+    x = np.stack([rng.normal(size=90), np.full(90, 1e6 + 0.1), 1e5 + rng.normal(size=90)], axis=1)
+    x[rng.random(x.shape) < 0.3] = np.nan
+    x[:10, 0] = np.nan
+    merged = merge_comoments(np.stack([comoments(p) for p in np.split(x, [10, 11, 60])])).reshape(4, 3, 3)
+    for a in range(3):
+        for b in range(3):
+            both = x[~np.isnan(x[:, a]) & ~np.isnan(x[:, b])]
+            d = both - both.mean(axis=0)
+            assert merged[0, a, b] == len(both) and np.allclose(merged[1:, a, b], [both[:, a].mean(), (d[:, a] ** 2).sum(), (d[:, a] * d[:, b]).sum()], rtol=1e-9, atol=1e-6)
+    assert (merged[2, 1] == 0).all()

@@ -6,7 +6,8 @@ import os
 import tempfile
 
 from laptrace.sources.captures import import_captures
-from laptrace.sources.samples import SAMPLE_COLUMNS, parse_flags
+from laptrace.sources.samples import KEY, SAMPLE_COLUMNS, parse_flags, read_samples, samples_path
+from laptrace.sources.stored import clean_samples
 from laptrace.sources.tables import read_csv, register_views, write_csv
 
 
@@ -63,3 +64,21 @@ def test_parse_flags_accepts_only_exact_text(spark):
 def test_register_views(spark):
     register_views(spark, {"made_up_laps": spark.createDataFrame([(1,)], "lap int")})
     assert spark.sql("SELECT count(*) AS n FROM made_up_laps").first().n == 1
+
+
+def test_stored_samples_follow_their_source(spark, small_dir):
+    """Another file makes another copy; a later session finds the stored one; lap blocks need no exchange."""
+    source = tempfile.mkdtemp(prefix="laptrace-test-clean-")
+    raw = read_samples(spark, samples_path(small_dir))
+    raw.where("session_id % 2 = 0").write.parquet(samples_path(source))
+    first = clean_samples(spark, source)
+    assert first.count() == raw.where("session_id % 2 = 0").select(*KEY).distinct().count()
+    blocks = first.groupBy("session_id", "lap_number", "index_block").count()
+    assert "Exchange" not in blocks._jdf.queryExecution().executedPlan().toString()
+    raw.where("session_id % 2 <> 0").write.mode("append").parquet(samples_path(source))
+    second = clean_samples(spark, source)
+    assert second.count() == raw.select(*KEY).distinct().count()
+    name = next(t.name for t in spark.catalog.listTables() if t.name.startswith("laptrace_samples_") and spark.table(t.name).count() == second.count())
+    before = sorted(map(str, second.collect()))
+    spark.sql(f"DROP TABLE {name}")  # what a new session sees: the files without the table
+    assert sorted(map(str, clean_samples(spark, source).collect())) == before

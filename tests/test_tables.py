@@ -88,6 +88,33 @@ def test_incremental_refresh_equals_full_build(spark, sf_dir):
     assert diff.filter(~F.col("delta_time_s").eqNullSafe(F.col("e"))).count() == 0
 
 
+def test_refresh_reads_only_files_with_changed_sessions(spark, small_dir, monkeypatch):
+    work = tempfile.mkdtemp(prefix="laptrace-test-files-")
+    src, store = os.path.join(work, "src"), os.path.join(work, "store")
+    raw = read_samples(spark, samples_path(small_dir))
+    ids = [r.session_id for r in raw.where("lap_number >= 1").groupBy("session_id").count().orderBy("session_id").limit(4).collect()]
+
+    def add(condition, mode="append"):
+        raw.where(condition).coalesce(1).write.mode(mode).parquet(samples_path(src))
+
+    def rows():
+        built = []
+        monkeypatch.setattr(tables.pipeline, "build_features", lambda df, real=pipeline.build_features: built.append({r.session_id for r in df.select("session_id").distinct().collect()}) or real(df))
+        got = tables.refresh_features(spark, src, store).groupBy("session_id").count().collect()
+        monkeypatch.undo()
+        return built, {r.session_id: r["count"] for r in got}
+
+    whole = {r.session_id: r["count"] for r in raw.where("lap_number >= 1").select("session_id", "sample_idx").distinct().groupBy("session_id").count().collect()}
+    add(f"session_id = {ids[0]}")
+    add(f"session_id = {ids[1]} AND sample_idx % 2 = 0")
+    assert rows()[0] == [{ids[0], ids[1]}]
+    assert rows()[0] == []
+    add(f"session_id = {ids[1]} AND sample_idx % 2 = 1 OR session_id = {ids[2]}")
+    assert rows() == ([{ids[1], ids[2]}], {i: whole[i] for i in ids[:3]})
+    add(f"session_id = {ids[3]}", "overwrite")  # all earlier files are gone
+    assert rows() == ([{ids[3]}], {ids[3]: whole[ids[3]]})
+
+
 def test_exported_summaries_read_back_unchanged(spark, data_dir):
     from laptrace.operators import pipeline
     from laptrace.session import shared_dir, source_tag
