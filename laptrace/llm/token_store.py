@@ -26,7 +26,8 @@ from laptrace.llm import id_coder
 from laptrace.llm.textbytes import chunks, for_python
 
 END_ID = 2
-SEGMENT_IDS = 1_000_000
+SEGMENT_IDS = 500_000
+TEXT_BYTES = 1 << 20  # split into words at once; a word takes ten times its length meanwhile
 _SEGMENTS = "part int, segment int, n_ids bigint, doc_ids binary, lengths binary, code binary"
 _PER_CALL = 1 << 14
 
@@ -98,7 +99,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         waiting = 0
         for batch in batches:
             doc_ids, texts = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("text")
-            for chunk in chunks(texts):
+            for chunk in chunks(texts, TEXT_BYTES):
                 rows = slice(chunk.first, chunk.first + chunk.rows)
                 ids, lengths = _with_end(*token_ids(texts[rows], tokenizer), end_id)
                 held.append((doc_ids[rows], ids, lengths))
