@@ -61,6 +61,10 @@ def _padded(texts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(space, texts, space, pa.scalar("", pa.large_string()))
 
 
+#: A text this long is rejected if less than this share of its n-grams belongs to one learned language.
+LEAST_LETTERS, LEAST_SCORE = 60, 0.15
+
+
 def _cells(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     h = mix(grams.astype(np.uint64) + np.uint64(1))
     low = np.uint64((1 << CELL_BITS) - 1)
@@ -152,11 +156,17 @@ def with_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
 
 
 def keep_known(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> DataFrame:
-    """Documents in a language that the table's own labels teach; only texts without letters go.
-
-    Without any label there is no language to learn, and every text with a letter stays.
+    """Documents in a language that the table's own labels teach; columns unchanged.
+
+    Texts without letters go, null and empty ones among them, and so do texts
+    of at least ``LEAST_LETTERS`` characters of which less than
+    ``LEAST_SCORE`` looks like any language learned: other languages, encoded
+    data.  Shorter texts tell too little and stay.  Repeated rows are judged
+    alike.  Without any label there is no language to learn, and every text
+    with a letter stays.
     """
     model = train_filter(docs, train_docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return with_language(docs, model).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    judged = with_language(docs, model).where(F.col("lang_pred") != UNKNOWN)
+    return judged.where((F.col("lang_score") >= LEAST_SCORE) | (F.length("text") < LEAST_LETTERS)).select(docs.columns)

@@ -123,6 +123,14 @@ def test_only_texts_without_letters_go(spark, label):
     assert kept.columns == table.columns and sorted(r.doc_id for r in kept.collect()) == [0, 4, 5]
 
 
+def test_long_texts_in_no_learned_language_go(spark):
+    """Made-up texts: two languages, one without labels, and encoded data."""
+    rng = np.random.default_rng(2)
+    texts = [made_up_text(rng, g) for g in ["xx", "yy"] * 20] + ["жыфщ эъюк чцшм " * 9, "Zm9vYmFyQUJD/x9" * 9, "жыфщ", "mivo жыфщ " * 9]
+    kept = language.keep_known(docs(spark, texts, ["xx", "yy"] * 20 + [None] * 4))
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(40), 42, 43]
+
+
 def test_held_out_accuracy_on_the_tables(spark, sf_dir):
     truth = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang")
     rows = jobs.document_languages(spark, sf_dir).where("held_out").join(truth, "doc_id").collect()
