@@ -112,7 +112,7 @@ class _Blocks(HTMLParser):
         self._open: list[tuple[str, int, bool]] = []  # tag, region, silent
         self._text: list[str] = []
         self._linked = 0
-        self._links = 0
+        self._link: int | None = None  # open elements around the current link
         self._framed = False  # a form holds the page's article
 
     def _close_block(self) -> None:
@@ -150,8 +150,8 @@ class _Blocks(HTMLParser):
             self._close_block()
         elif tag == "br":
             self._text.append(" ")
-        if tag == "a":
-            self._links += 1
+        if tag == "a":  # links do not nest, and an anchor that only names a place is none
+            self._link = len(self._open) if any(k == "href" for k, _ in attrs) else None
         if tag in _VOID_TAGS or (tag not in _BLOCK_TAGS and tag not in _SILENT_TAGS):
             return
         if tag == "body":  # a head that was never closed ends here
@@ -160,16 +160,20 @@ class _Blocks(HTMLParser):
         region = self._region(tag, " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")), outer)
         if tag == "p" and self._open and self._open[-1][0] == "p":  # paragraphs do not nest
             self._open.pop()
+            if self._link is not None and self._link > len(self._open):
+                self._link = None
         self._open.append((tag, region, silent or tag in _SILENT_TAGS))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self._links = max(self._links - 1, 0)
+            self._link = None
         if tag in _BLOCK_TAGS:
             self._close_block()
         for k in range(len(self._open) - 1, -1, -1):
             if self._open[k][0] == tag:
                 del self._open[k:]
+                if self._link is not None and k < self._link:  # a link without end tag ends with the element around it
+                    self._link = None
                 return
             if tag == "p":  # a stray </p> closes nothing further out
                 return
@@ -180,7 +184,7 @@ class _Blocks(HTMLParser):
         if self._open and self._open[-1][2]:
             return
         self._text.append(data)
-        if self._links:
+        if self._link is not None:
             self._linked += len(data.split())
 
     def finish(self) -> list[Block]:

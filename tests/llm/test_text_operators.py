@@ -176,6 +176,15 @@ def test_article_survives_what_stands_around_it(page):
     assert text.startswith("A title\nThe first paragraph") and text.endswith("read.\nThe end.")
 
 
+@pytest.mark.parametrize("anchor", ["<a name=top>", "<a id=x>", "<p><a href=/up>Up</p>", "<p><a href=/up>Up<p>", "<a href=/a>One<a name=b>"])
+def test_an_anchor_left_open_links_nothing_else(anchor):
+    """Made-up page; HTML without end tags is common."""
+    blocks = page_text.page_blocks(f"{anchor}<p>Plain words follow here.</p><p>And here.</p>")
+    assert [b.link_density for b in blocks[-2:]] == [0, 0]
+    inside = page_text.page_blocks("<a href=/x><div>All of this</div><div>is a link</div></a><p>not this")
+    assert [b.link_density for b in inside] == [1, 1, 0]
+
+
 def test_text_after_an_open_head():
     assert [b.text for b in page_text.page_blocks("<head><title>T</title>\n Bare <b>text</b>")] == ["Bare text"]
 
