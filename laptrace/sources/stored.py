@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,12 +52,11 @@ def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     files = source_files(spark, samples_path(data_dir))
     buckets = min(max(sum(size for _, size, _ in files) // BUCKET_BYTES, LEAST_BUCKETS), MOST_BUCKETS)
     digest = hashlib.sha1(repr(files).encode()).hexdigest()[:16]
-    name, path = f"laptrace_samples_{digest}", shared_dir(spark, f"samples/{digest}")
+    name, folder = f"laptrace_samples_{digest}", shared_dir(spark, f"samples/{digest}")
     if spark.catalog.tableExists(name):
         return spark.table(name)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    done = hadoop.Path(f"{path}/_SUCCESS")
-    if done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):  # written by an earlier session
+    path = _finished_copy(spark, folder)
+    if path:  # written by another session
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema.fields)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{path}' "
@@ -65,5 +65,13 @@ def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.table(name)
     rows = cleaned(read_samples(spark, samples_path(data_dir))).repartition(buckets, *BUCKET_KEYS)  # one file for each bucket
     writer = rows.write.mode("overwrite").bucketBy(buckets, *BUCKET_KEYS).sortBy("sample_idx")
-    writer.option("path", path).saveAsTable(name)
+    writer.option("path", f"{folder}/{uuid.uuid4().hex}").saveAsTable(name)  # sessions that start together don't meet
     return spark.table(name)
+
+
+def _finished_copy(spark: SparkSession, folder: str) -> str | None:
+    """A copy under ``folder`` whose write has ended, if there is one."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    marks = hadoop.Path(f"{folder}/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return found[0].getPath().getParent().toString() if found else None
