@@ -8,34 +8,46 @@ from pyspark.sql import functions as F
 from laptrace.operators.lapframes import LAP_KEYS, ROWS_PER_CHUNK, chunk_window, lap_frames, positioned, primary
 
 
-def sensor_dropouts(samples: DataFrame, signals: list[str], rows_per_block: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Every unbroken run of rows without a value, per session and signal.
+def unbroken_runs(
+    rows: DataFrame, keys: list[str], largest: list[str] | None = None, rows_per_block: int = ROWS_PER_CHUNK
+) -> DataFrame:
+    """Runs of rows at consecutive positions within ``keys``: their ``first`` and ``last`` row and the number of ``rows``.
 
-    Only missing values are unpivoted.  Runs are first found within blocks of
-    a session's rows; those that touch a block's edge, at most two per signal
-    and block, are then joined with their neighbours.
+    ``rows`` holds the keys and a struct ``row`` that begins with ``pos``; of
+    the columns ``largest`` each run has the largest value.  Runs are first
+    found within blocks of positions; those that touch a block's edge, at most
+    two per key and block, are then joined with their neighbours.
     """
-    missing = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in signals])
-    cells = positioned(samples, keys=["session_id"]).select(
-        "session_id",
-        F.struct("pos", "sample_idx", "lap_number", "ts").alias("row"),
-        F.floor(F.col("pos") / rows_per_block).alias("block"),
-        F.explode(F.array_compact(missing)).alias("signal"),
-    )
-    in_block = Window.partitionBy("session_id", "signal", "block").orderBy("row.pos")
+    peaks = [F.max(c).alias(c) for c in largest or []]
+    blocks = [*keys, "block"]
+    rows = rows.withColumn("block", F.floor(F.col("row.pos") / rows_per_block))
+    in_block = Window.partitionBy(*blocks).orderBy("row.pos")
     runs = (
-        cells.withColumn("run", F.col("row.pos") - F.row_number().over(in_block))
-        .groupBy("session_id", "signal", "block", "run")
-        .agg(F.min("row").alias("first"), F.max("row").alias("last"), F.count(F.lit(1)).alias("rows"))
+        rows.withColumn("run", F.col("row.pos") - F.row_number().over(in_block))
+        .groupBy(*blocks, "run")
+        .agg(F.min("row").alias("first"), F.max("row").alias("last"), F.count(F.lit(1)).alias("rows"), *peaks)
     )
     touches = (F.col("first.pos") % rows_per_block == 0) | (F.col("last.pos") % rows_per_block == rows_per_block - 1)
     runs = runs.withColumn("block", F.when(touches, F.lit(-1)).otherwise(F.col("block")))
-    in_order = Window.partitionBy("session_id", "signal", "block").orderBy("first.pos")
+    in_order = Window.partitionBy(*blocks).orderBy("first.pos")
     follows = F.coalesce(F.col("first.pos") == F.lag("last.pos").over(in_order) + 1, F.lit(False))
     runs = runs.withColumn("starts", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("starts").over(in_order))
-    whole = runs.groupBy("session_id", "signal", "block", "run").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows")
+    return (
+        runs.groupBy(*blocks, "run")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows"), *peaks)
+        .drop("block", "run")
+    )
+
+
+def sensor_dropouts(samples: DataFrame, signals: list[str], rows_per_block: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Every unbroken run of rows without a value, per session and signal; only missing values are unpivoted."""
+    missing = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in signals])
+    cells = positioned(samples, keys=["session_id"]).select(
+        "session_id",
+        F.struct("pos", "sample_idx", "lap_number", "ts").alias("row"),
+        F.explode(F.array_compact(missing)).alias("signal"),
     )
+    whole = unbroken_runs(cells, ["session_id", "signal"], rows_per_block=rows_per_block)
     return whole.select(
         "session_id",
         "signal",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from laptrace.operators import laps as lap_ops
 from laptrace.operators import sessions as ops
 from laptrace.operators.features import lap_distance
-from laptrace.plans.sql_parts import clean_cte
+from laptrace.plans.sql_parts import LAP_DISTANCE_CTE, clean_cte
 from laptrace.session import shared_dir, source_tag
 from laptrace.sources.samples import distinct_samples
 from laptrace.sources.tables import read_table
@@ -166,3 +166,21 @@ def lap_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = F.coalesce(F.col("complete"), F.lit(False)) & F.col("lap_time_s").isNotNull()
     best = F.min(F.when(counts, F.struct("lap_time_s", "lap_number"))).over(session)["lap_number"]
     return judged.withColumn("is_best", F.coalesce(counts & (F.col("lap_number") == best), F.lit(False)))
+
+
+# Every lap with ``complete`` and ``is_best`` as ``lc``; needs ``m`` and ``d``.
+LAP_COMPLETENESS_CTE = """
+lr AS (SELECT session_id, lap_number, max(current_lap_time) AS lap_time_s, max(lap_dist_m) AS reach FROM d GROUP BY 1, 2),
+ll AS (SELECT session_id, length_m FROM m JOIN tracks USING (track_id)),
+lj AS (SELECT session_id, lap_number, lap_time_s, reach * 100 / length_m AS covered_pct,
+    lap_number < max(lap_number) OVER (PARTITION BY session_id) OR reach * 100 / length_m >= 90 AS complete
+  FROM lr LEFT JOIN ll USING (session_id)),
+lb AS (SELECT session_id, arg_min(lap_number, (lap_time_s, lap_number)) AS best_lap_number
+  FROM lj WHERE complete AND lap_time_s IS NOT NULL GROUP BY 1),
+lc AS (SELECT lj.*, coalesce(lap_number = best_lap_number, false) AS is_best FROM lj LEFT JOIN lb USING (session_id))
+"""
+LAP_COMPLETENESS_SQL = f"""
+WITH {_LATEST}, {clean_cte(columns=['session_id', 'sample_idx', 'lap_number', 'current_lap_time', 'distance_traveled'])},
+{LAP_DISTANCE_CTE}, {LAP_COMPLETENESS_CTE}
+SELECT * FROM lc
+"""

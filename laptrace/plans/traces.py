@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laptrace.config import MS_TO_KMH, PEDAL_MAX
@@ -35,43 +35,56 @@ FROM g GROUP BY session_id, signal, run
 """
 
 
+def aligned_laps(spark: SparkSession, data_dir: str, values: dict[str, tuple[str, Column]]) -> DataFrame:
+    """``values`` (name: sample column and expression) of every lap at 200 equal distance steps of its track."""
+    columns = ["distance_traveled", *[column for column, _ in values.values()]]
+    samples = lap_distance(distinct_samples(spark, data_dir, columns, by_lap=True))
+    samples = samples.withColumns({name: value for name, (_, value) in values.items()})
+    tracks = read_table(spark, data_dir, "tracks").select("track_id", "length_m")
+    lengths = latest_manifests(read_table(spark, data_dir, "sessions")).join(tracks, "track_id")
+    return ops.align_by_distance(samples, lengths.select("session_id", "length_m"), list(values))
+
+
 def lap_trace_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lap at 200 equal distance steps of its track, so laps logged at different rates compare point by point."""
-    cols = ["distance_traveled", "current_lap_time", "speed", "acceleration", "brake"]
-    samples = lap_distance(distinct_samples(spark, data_dir, cols, by_lap=True)).withColumns(
+    return aligned_laps(
+        spark,
+        data_dir,
         {
-            "lap_time_s": F.col("current_lap_time"),
-            "speed_kmh": F.col("speed") * MS_TO_KMH,
-            "throttle_pct": F.col("acceleration") / PEDAL_MAX * 100,
-            "brake_pct": F.col("brake") / PEDAL_MAX * 100,
-        }
-    )
-    tracks = read_table(spark, data_dir, "tracks").select("track_id", "length_m")
-    lengths = latest_manifests(read_table(spark, data_dir, "sessions")).join(tracks, "track_id")
-    return ops.align_by_distance(
-        samples, lengths.select("session_id", "length_m"), ["lap_time_s", "speed_kmh", "throttle_pct", "brake_pct"]
+            "lap_time_s": ("current_lap_time", F.col("current_lap_time")),
+            "speed_kmh": ("speed", F.col("speed") * MS_TO_KMH),
+            "throttle_pct": ("acceleration", F.col("acceleration") / PEDAL_MAX * 100),
+            "brake_pct": ("brake", F.col("brake") / PEDAL_MAX * 100),
+        },
     )
 
 
-def _between(value: str) -> str:
-    before = f"lag({value}) OVER w"
-    return f"{value} AS v_{value}, {before} AS p_{value}"
+def aligned_cte(values: dict[str, str]) -> str:
+    """``al``: ``values`` (name: SQL expression) of every lap at its grid points; needs ``m`` and ``d``."""
+    steps = ", ".join(f"{v} AS v_{c}, lag({v}) OVER w AS p_{c}" for c, v in values.items())
+    between = "p_{0} + (v_{0} - p_{0}) * (dist_m - p_dist) / (lap_dist_m - p_dist)"
+    points = ", ".join(f"CASE WHEN lap_dist_m = dist_m THEN v_{c} ELSE {between.format(c)} END AS {c}" for c in values)
+    return f"""
+q AS (SELECT session_id, lap_number, sample_idx, length_m, lap_dist_m, lag(lap_dist_m) OVER w AS p_dist, {steps}
+  FROM d JOIN m USING (session_id) JOIN tracks USING (track_id) WHERE lap_dist_m IS NOT NULL
+  WINDOW w AS (PARTITION BY session_id, lap_number ORDER BY sample_idx)),
+g AS (SELECT q.*, k, k * length_m / 200 AS dist_m,
+    row_number() OVER (PARTITION BY session_id, lap_number, k ORDER BY sample_idx) AS n
+  FROM q JOIN range(201) AS steps(k) ON lap_dist_m >= k * length_m / 200),
+al AS (SELECT session_id, lap_number, CAST(k AS INTEGER) AS grid_point, dist_m, {points}
+  FROM g WHERE n = 1 AND (lap_dist_m = dist_m OR p_dist IS NOT NULL))
+"""
 
 
-_TRACE = ["lap_time_s", "speed_kmh", "throttle_pct", "brake_pct"]
+_TRACE = {
+    "lap_time_s": "current_lap_time",
+    "speed_kmh": "speed * 3.6",
+    "throttle_pct": "acceleration / 255e0 * 100",
+    "brake_pct": "brake / 255e0 * 100",
+}
 LAP_TRACE_ALIGNMENT_SQL = f"""
 WITH {_LATEST},
 {clean_cte(columns=['session_id', 'sample_idx', 'lap_number', 'distance_traveled', 'current_lap_time', 'speed', 'acceleration', 'brake'])},
-{LAP_DISTANCE_CTE},
-t AS (SELECT session_id, lap_number, sample_idx, length_m, lap_dist_m, current_lap_time AS lap_time_s, speed * 3.6 AS speed_kmh,
-    acceleration / 255e0 * 100 AS throttle_pct, brake / 255e0 * 100 AS brake_pct
-  FROM d JOIN m USING (session_id) JOIN tracks USING (track_id) WHERE lap_dist_m IS NOT NULL),
-q AS (SELECT *, {', '.join(_between(c) for c in _TRACE)}, lag(lap_dist_m) OVER w AS p_dist FROM t
-  WINDOW w AS (PARTITION BY session_id, lap_number ORDER BY sample_idx)),
-g AS (SELECT q.*, k, k * length_m / 200 AS dist_m,
-    row_number() OVER (PARTITION BY session_id, lap_number, k ORDER BY sample_idx) AS n
-  FROM q JOIN range(201) AS steps(k) ON lap_dist_m >= k * length_m / 200)
-SELECT session_id, lap_number, CAST(k AS INTEGER) AS grid_point, dist_m,
-  {', '.join(f"CASE WHEN lap_dist_m = dist_m THEN v_{c} ELSE p_{c} + (v_{c} - p_{c}) * (dist_m - p_dist) / (lap_dist_m - p_dist) END AS {c}" for c in _TRACE)}
-FROM g WHERE n = 1 AND (lap_dist_m = dist_m OR p_dist IS NOT NULL)
+{LAP_DISTANCE_CTE}, {aligned_cte(_TRACE)}
+SELECT * FROM al
 """
