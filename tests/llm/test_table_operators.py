@@ -88,7 +88,7 @@ def test_every_three_substitutions_are_found(spark):
     words = vocabulary(rng, 2000)
     item, short = list(rng.choice(words, 13)), list(rng.choice(words, 9))
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(short)), (9, None), (10, "too short")], "item_id bigint, text string")
-    texts, want = [None, "", "too short", " ".join(short[:-1] + ["other"])], set()
+    texts, want = [None, "", "this is too short", " ".join(short[:-3] + ["some", "other", "words"])], set()
     for spots in itertools.combinations(range(13), 3):
         copy = [w.upper() if k not in spots else "x" for k, w in enumerate(item)]
         want.add((len(texts), 7))
@@ -103,6 +103,55 @@ def test_every_three_substitutions_are_found(spark):
     assert kept.count() == len(texts) - len(want) and kept.columns == docs(spark, texts).columns
 
 
+def _share_passage(text: list[str], item: list[str]) -> bool:
+    n = len(item)
+    if n < 4:
+        return text == item
+    size, differ = min(n, 13), min(n, 13) * 3 // 13 if n >= 8 else 0
+    return any(
+        sum(a != b for a, b in zip(text[i : i + size], item[j : j + size])) <= differ
+        for i in range(len(text) - size + 1)
+        for j in range(n - size + 1)
+    )
+
+
+def test_items_of_every_length_against_all_alignments(spark):
+    rng = np.random.default_rng(8)
+    words = vocabulary(rng, 500)
+    items = [list(rng.choice(words, n)) for n in range(1, 41)]
+    texts = []
+    for item in items:
+        texts.append(item)
+        for changes in (0, 1, 1, 2, 2, 2, 3, 3, 4):
+            copy = list(item)
+            for k in rng.choice(len(item), min(changes, len(item)), replace=False):
+                copy[k] = "changed"
+            start = int(rng.integers(0, 2)) if len(item) > 4 else 0  # some copies lack the first word
+            texts.append([*rng.choice(words, 3), *copy[start:], *rng.choice(words, int(rng.integers(0, 3)))])
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    found = contamination.benchmark_overlaps(docs(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    want = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if _share_passage(text, item)}
+    assert {(r.doc_id, r.item_id) for r in found} == want
+
+
+def test_short_masks_meet_every_tolerated_change():
+    masks = [*contamination.MASKS, *contamination.SHORT_MASKS]
+    for n in range(8, 13):
+        for changed in itertools.combinations(range(n), n * 3 // 13):
+            assert any(
+                all(c == "0" or start + k not in changed for k, c in enumerate(mask))
+                for mask in masks
+                for start in range(n - len(mask) + 1)
+            )
+
+
+def test_overlaps_of_empty_tables(spark):
+    none = spark.createDataFrame([], "item_id bigint, text string")
+    some = spark.createDataFrame([(1, "one two three four five")], "item_id bigint, text string")
+    assert contamination.benchmark_overlaps(docs(spark, ["one two three four five"]), none).count() == 0
+    assert contamination.benchmark_overlaps(docs(spark, []), some).count() == 0
+
+
 # --- neighbours
 
 def test_neighbours_against_all_distances(spark):
