@@ -2,10 +2,12 @@
 
 Keys are ordered by a hash of the text, so equal texts are neighbours.  A
 size-weighted sample of keys gives quantile boundaries, records fall into the
-ranges between them, and a range that turns out too heavy is subdivided by a
-hash of the document id.  There are many more ranges than shards; exact range
+ranges between them, and a range that turns out too heavy is subdivided by
+another hash of the text.  A text heavy enough to fill ranges has one of its own,
+which is subdivided by the document id.  There are many more ranges than shards; exact range
 totals then place every record at its offset in the whole order, and equal
-stretches of bytes make the shards.
+stretches of bytes make the shards.  Equal texts share a shard unless together
+they weigh more than a hundredth of it.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ RECORD_BYTES = 8
 RANGES_PER_SHARD = 16
 SAMPLES_PER_RANGE = 32
 OVERFULL = 2.0
+WHOLE_GROUP = 0.01  # equal texts up to this share of a shard stay together
 
 
 def _unit(column: Column) -> Column:
@@ -32,6 +35,7 @@ def _unit(column: Column) -> Column:
 def splitters(keyed: DataFrame, ranges: int, total: int) -> np.ndarray:
     """Quantile boundaries of ``_key`` from a sample in which a record's chance grows with its size.
 
+    A key that is more than one quantile gets a range that holds only itself.
     About ``ranges * SAMPLES_PER_RANGE`` keys reach the driver, whatever the
     size of the table.
     """
@@ -42,7 +46,9 @@ def splitters(keyed: DataFrame, ranges: int, total: int) -> np.ndarray:
     keys = np.repeat(sample["_key"].to_numpy(np.int64), sample["n"].to_numpy(np.int64))
     if not len(keys):
         return np.zeros(0, np.int64)
-    return np.unique(keys[(np.arange(1, ranges) * len(keys)) // ranges])
+    bounds, times = np.unique(keys[(np.arange(1, ranges) * len(keys)) // ranges], return_counts=True)
+    heavy = bounds[(times > 1) & (bounds < np.iinfo(np.int64).max)]
+    return np.union1d(bounds, heavy + 1)
 
 
 def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
@@ -74,7 +80,9 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     cut = F.lit(1)
     if parts:
         cut = F.coalesce(F.create_map(*[F.lit(x) for kv in sorted(parts.items()) for x in kv])[F.col("_range")], cut)
-    ranged = ranged.withColumn("_part", F.floor(_unit(F.xxhash64(F.lit("part"), "doc_id")) * cut).cast("int"))
+    of_one_text = [int(i) + 1 for i in np.flatnonzero(np.diff(bounds) == 1)]
+    spread_by = F.when(F.col("_range").isin(of_one_text), F.col("doc_id")).otherwise(F.col("_key"))
+    ranged = ranged.withColumn("_part", F.floor(_unit(F.xxhash64(F.lit("part"), spread_by)) * cut).cast("int"))
 
     totals = ranged.groupBy("_range", "_part").agg(F.sum("shard_size").alias("_w"), F.count(F.lit(1)).alias("_n"))
     ahead = Window.orderBy("_range", "_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -86,8 +94,11 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     )
     order = Window.partitionBy("_range", "_part").orderBy("_key", "doc_id")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    equal = Window.partitionBy("_range", "_part", "_key")
+    together = ~F.col("_range").isin(of_one_text) & (F.sum("shard_size").over(equal) <= WHOLE_GROUP * total / shards)
     placed = (
         ranged.withColumns({"_middle": F.sum("shard_size").over(upto) - F.col("shard_size") / 2, "_row": F.row_number().over(order)})
+        .withColumn("_middle", F.when(together, F.min("_middle").over(equal)).otherwise(F.col("_middle")))
         .join(F.broadcast(offsets), ["_range", "_part"], "left")  # one row per range or part of a range
         .withColumn(
             "shard",

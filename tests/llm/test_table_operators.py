@@ -193,6 +193,15 @@ def test_shards_are_near_equal_and_gapless(spark, copies):
     assert sharding.assign_shards(docs(spark, texts).limit(0), 6).count() == 0
 
 
+def test_small_groups_of_equal_texts_share_a_shard(spark):
+    texts = ["common text"] * 3000 + [f"group {i % 900} " + "x" * (i % 900 % 50) for i in range(3600)]
+    placed = sharding.assign_shards(docs(spark, texts), 6).toPandas()
+    sizes = placed.groupby("shard")["shard_size"].sum()
+    assert len(sizes) == 6 and sizes.max() < 1.02 * sizes.min()
+    assert all(sorted(s) == list(range(len(s))) for _, s in placed.groupby("shard")["slot"])
+    assert placed[placed["doc_id"] >= 3000].groupby("text")["shard"].nunique().max() == 1
+
+
 # --- mixing
 
 def filled(sizes, weights, cap=3):
