@@ -119,7 +119,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     home = prints.mapInPandas(spread(True), schema).withColumnRenamed("fingerprint", "a")
     copies = prints.mapInPandas(spread(False), schema).withColumnRenamed("fingerprint", "b")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return home.join(copies, (home["anchor"] == copies["anchor"]) & near).select("a", "b")
+    return home.join(copies.hint("merge"), (home["anchor"] == copies["anchor"]) & near).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -127,24 +127,26 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 
     Documents link when their fingerprints differ in at most ``max_bits``
     bits, and links chain.  Equal fingerprints are handled as one, so copies
-    never meet in pairs.  Texts without words share fingerprint 0.
+    never meet in pairs.  Texts without words share fingerprint 0.  Both sides
+    of every join grow with the documents, so all are merge joins: none is
+    gathered on the driver for a broadcast.
     """
     prints = staged(with_fingerprints(docs, words), "fingerprints")
     classes = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
     pairs = staged(linked_fingerprints(classes.select("fingerprint"), max_bits), "fingerprint-links")
     labels = component_labels(pairs).withColumnRenamed("node", "fingerprint")
-    linked = labels.join(classes, "fingerprint")
+    linked = labels.join(classes.hint("merge"), "fingerprint")
     smallest = linked.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    joined = staged(linked.join(smallest, "label").select("fingerprint", "component_id"), "fingerprint-components")
+    joined = staged(linked.join(smallest.hint("merge"), "label").select("fingerprint", "component_id"), "fingerprint-components")
     groups = staged(
-        classes.join(joined, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")),
+        classes.join(joined.hint("merge"), "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")),
         "fingerprint-groups",
     )
-    return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return prints.join(groups.hint("merge"), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Documents without near-duplicates of a smaller ``doc_id``; columns unchanged."""
     groups = near_duplicates(docs, words, max_bits)
     spare = staged(groups.where("doc_id <> component_id").select("doc_id"), "spare-copies")
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(spare.hint("merge"), "doc_id", "left_anti").select(docs.columns)

@@ -75,6 +75,15 @@ def test_fingerprints_within_two_bits_share_the_home_anchor():
     assert len(home) == 200 and all(home[k] in anchor[row == k] for k in range(200))
 
 
+def test_near_duplicate_joins_gather_nothing_on_the_driver(spark):
+    groups = simhash.near_duplicates(docs(spark, ["a b c d", "a b c d", "e f g h"]))
+    links = simhash.linked_fingerprints(groups.select("fingerprint").distinct())
+    labels = component_labels(spark.createDataFrame([(1, 2), (2, 3)], "a bigint, b bigint"))
+    for result in (groups, links, labels):
+        result.collect()
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_labels_of_a_long_chain(spark):
     chain = [(k, k + 1) for k in range(40)] + [(100, 101)]
     labels = {r.node: r.label for r in component_labels(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
