@@ -154,7 +154,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.floor(F.least("item_words", F.lit(OVERLAP_WORDS)) * SUBSTITUTIONS / OVERLAP_WORDS),
     ).otherwise(0)
     compared = (
-        hits.join(item, "seed")
+        hits.join(item.hint("merge"), "seed")
         .select("id", "item_id", "word", "item_words", same.alias("same"), whole.alias("whole"))
         .withColumn("equal_words", F.when(~short, best).when(complete, total).otherwise(0))
         .where(F.col("equal_words") >= F.least("item_words", F.lit(OVERLAP_WORDS)) - tolerated)
@@ -167,4 +167,4 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that share no passage with the benchmark; columns unchanged."""
     found = staged(benchmark_overlaps(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(found.hint("merge"), "doc_id", "left_anti").select(docs.columns)

@@ -90,6 +90,14 @@ def test_labels_of_a_long_chain(spark):
     assert labels == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
 
 
+def test_cleaning_joins_gather_nothing_on_the_driver(spark):
+    table = docs(spark, ["a b c d e", "a b c d e", "f g h i j"])
+    benchmark = spark.createDataFrame([(1, "f g h i j")], "item_id bigint, text string")
+    for kept, ids in ((simhash.keep_one_of_each(table), [0, 2]), (contamination.remove_contaminated(table, benchmark), [0, 1])):
+        assert sorted(r.doc_id for r in kept.collect()) == ids
+        assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 # --- benchmark overlaps
 
 def test_every_three_substitutions_are_found(spark):
