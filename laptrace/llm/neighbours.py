@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from laptrace.llm.staging import staged
 
 SHARD_VECTORS = 4096
-QUERY_BLOCK = 512
+QUERY_BLOCK = 8192  # about as many bytes as a shard, so that neither is copied more than needed
 LINKS = 12  # per vector and level; twice as many on the ground level
 BUILD_WIDTH = 48
 SEARCH_WIDTH = 96
@@ -163,7 +163,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         )
 
     index_schema = "shard int, size int, entry int, levels int, vectors binary, links binary, ids binary, n_ids binary"
-    index = staged(sharded.withColumn("size", F.size("vector")).groupBy("shard", "size").applyInPandas(build, index_schema), "graph-index")
+    spread = sharded.withColumn("size", F.size("vector")).repartition(shards, "shard", "size")  # else small shards share a task
+    index = staged(spread.groupBy("shard", "size").applyInPandas(build, index_schema), "graph-index")
 
     asked = queries.where(usable(F.col("embedding"))).select(F.col("vec_id").alias("query_id"), F.col("embedding").cast("array<double>").alias("vector"))
     blocks = staged(asked, "queries")
@@ -182,14 +183,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 graph = Graph(matrix, np.frombuffer(row.links, np.int32).reshape(row.levels, len(matrix), 2 * LINKS), row.entry)
                 ends = np.cumsum(np.frombuffer(row.n_ids, np.int64))
                 ids = np.split(np.frombuffer(row.ids, np.int64), ends[:-1])
-                out = []
-                for query in row.asked:
-                    to = np.asarray(query["vector"], np.float64)
-                    for squared, node in search_graph(graph, to, k + 1):
-                        out += [(query["query_id"], int(i), math.sqrt(squared)) for i in ids[node] if i != query["query_id"]]
-                yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
-
-    found = blocks.join(index, ["shard", "size"]).repartition(max(shards * n_blocks, 1), "shard", "block").mapInPandas(
+                for first in range(0, len(row.asked), 512):
+                    out = []
+                    for query in row.asked[first : first + 512]:
+                        to = np.asarray(query["vector"], np.float64)
+                        for squared, node in search_graph(graph, to, k + 1):
+                            out += [(query["query_id"], int(i), math.sqrt(squared)) for i in ids[node] if i != query["query_id"]]
+                    yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
+
+    # The blocks are small until they are repeated for every shard, so the planner would broadcast them.
+    pairs = blocks.join(index.hint("merge"), ["shard", "size"])
+    found = pairs.repartitionById(shards * n_blocks, (F.col("shard") * n_blocks + F.col("block")).cast("int")).mapInPandas(
         search, "query_id bigint, vec_id bigint, score double"
     )
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")

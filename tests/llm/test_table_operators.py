@@ -195,6 +195,19 @@ def test_neighbours_against_all_distances(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_queries_repeated_for_every_shard_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 100)
+    rows = np.random.default_rng(3).normal(size=(600, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id bigint, embedding array<float>")
+    found = neighbours.nearest(table, table.where("vec_id % 100 = 0"))
+    hits = 0
+    for query in range(0, 600, 100):
+        gaps = ((rows - rows[query]) ** 2).sum(axis=1)
+        hits += len(set(np.argsort(gaps)[1:11]) & {r.vec_id for r in found.where(f"query_id = {query}").collect()})
+    assert hits >= 54
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 # --- shards
 
 @pytest.mark.parametrize("copies", [0, 900])
