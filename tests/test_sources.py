@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from laptrace.sources import stored
 from laptrace.sources.captures import import_captures
 from laptrace.sources.samples import KEY, SAMPLE_COLUMNS, parse_flags, read_samples, samples_path
 from laptrace.sources.stored import clean_samples
@@ -82,3 +85,10 @@ def test_stored_samples_follow_their_source(spark, small_dir):
     before = sorted(map(str, second.collect()))
     spark.sql(f"DROP TABLE {name}")  # what a new session sees: the files without the table
     assert sorted(map(str, clean_samples(spark, source).collect())) == before
+
+
+def test_cleaned_rows_lie_as_the_stored_buckets_do(spark, small_dir):
+    raw = read_samples(spark, samples_path(small_dir))
+    bucket = F.pmod(F.hash(*stored.BUCKET_KEYS), F.lit(5))
+    rows = stored.cleaned(raw, 5).select(F.spark_partition_id().alias("task"), bucket.alias("bucket")).distinct().collect()
+    assert len(rows) > 1 and all(r.task == r.bucket for r in rows)
