@@ -151,7 +151,8 @@ class _Blocks(HTMLParser):
         elif tag == "br":
             self._text.append(" ")
         if tag == "a":  # links do not nest, and an anchor that only names a place is none
-            self._link = len(self._open) if any(k == "href" for k, _ in attrs) else None
+            keys = {k for k, _ in attrs}
+            self._link = len(self._open) if "href" in keys or not keys & {"name", "id"} else None
         if tag in _VOID_TAGS or (tag not in _BLOCK_TAGS and tag not in _SILENT_TAGS):
             return
         if tag == "body":  # a head that was never closed ends here
