@@ -45,6 +45,12 @@ def test_forest_classifies_and_loads_as_saved(rows):
     assert forests.ForestModel.load(path).transform(rows).toPandas().prediction.tolist() == p.prediction.tolist()
 
 
+def test_importances_count_only_signals_that_matter(rows):
+    model = _fit(rows, labelCol="kind", classify=True, maxDepth=6, tries=2)
+    importances = model.featureImportances.toArray()
+    assert importances.sum() == pytest.approx(1) and importances[2] < 0.02 < importances[1] < importances[0]
+
+
 def test_leaves_hold_the_least_rows():
     # Made-up bins and labels for the test.
     rng = np.random.default_rng(5)
