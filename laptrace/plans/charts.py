@@ -16,7 +16,7 @@ from laptrace.plans.sql_parts import (
     SUSP,
     clean_cte,
 )
-from laptrace.sources.samples import distinct_samples
+from laptrace.sources.samples import KEY, distinct_samples, nan_as_null, racing_rows, read_samples, samples_path
 
 KEYS = ["session_id", "sample_idx", "lap_number"]
 
@@ -91,7 +91,8 @@ FROM e WHERE sp OR lk
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 12000, seed: int = 42) -> DataFrame:
     """A repeatable random sample of racing rows for scatter charts such as the G-G diagram."""
     cols = ["acceleration_x", "acceleration_z", "speed", "current_engine_rpm", "gear", "acceleration", "brake"]
-    return ops.sample_rows(distinct_samples(spark, data_dir, cols), n, seed)
+    rows = read_samples(spark, samples_path(data_dir)).select(*KEY, "lap_number", *cols)  # few columns: no need for the clean copy of all
+    return ops.sample_rows(nan_as_null(racing_rows(rows)).dropDuplicates(KEY), n, seed)
 
 
 def tire_temps_long(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -31,6 +32,10 @@ def test_job_matches_sql(spark, data_dir, job, sql, key):
     assert_frames_match(job(spark, data_dir), run_sql(data_dir, sql), key, rel=1e-7, abs_=1e-9)
 
 
+def test_sample_rows_read_the_samples_themselves(spark, sf_dir):
+    assert {os.path.dirname(f.removeprefix("file://")) for f in charts.sample_rows(spark, sf_dir).inputFiles()} == {sf_dir}
+
+
 def test_sample_rows_exact_count_and_repeatable(spark, sf_dir):
     a = charts.sample_rows(spark, sf_dir, n=500, seed=7)
     b = charts.sample_rows(spark, sf_dir, n=500, seed=7)
