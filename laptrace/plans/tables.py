@@ -119,7 +119,6 @@ def analysis_tables_save(spark: SparkSession, data_dir: str, database: str = "la
     """Store telemetry, corners and lap_summary as catalog tables, replacing old copies; list row counts."""
     location = shared_dir(spark, f"warehouse/{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    feats = written(spark, feature_rows(spark, data_dir), f"features_{source_tag(data_dir)}", ["session_id"], "sample_idx")
     corner_df = lap_frames(
         distinct_samples(
             spark, data_dir, ["speed", "distance_traveled", "acceleration_x", "brake", "acceleration"], by_lap=True
@@ -128,14 +127,14 @@ def analysis_tables_save(spark: SparkSession, data_dir: str, database: str = "la
         after=60,
     )
     tables = {
-        "telemetry": feats.select("session_id", "sample_idx", *pipeline.FEATURE_COLUMNS),
-        "corners": corner_ops.corner_catalog(corner_df, corner_ops.detect_corners(corner_df)),
-        "lap_summary": pipeline.lap_summary(feats),
+        "telemetry": lambda: feature_rows(spark, data_dir).select("session_id", "sample_idx", *pipeline.FEATURE_COLUMNS),
+        "corners": lambda: corner_ops.corner_catalog(corner_df, corner_ops.detect_corners(corner_df)),
+        "lap_summary": lambda: pipeline.lap_summary(spark.table(f"{database}.telemetry")),  # the features as just stored
     }
     counts = []
-    for name, df in tables.items():
+    for name, build in tables.items():
         # Tables live at fixed paths in the shared folder, so a new session replaces the files of an earlier one.
-        df.write.mode("overwrite").option("path", f"{location}/{name}").saveAsTable(f"{database}.{name}")
+        build().write.mode("overwrite").option("path", f"{location}/{name}").saveAsTable(f"{database}.{name}")
         counts.append(spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
         ))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from laptrace.plans import features, tables
 from laptrace.operators import pipeline
 from laptrace.plans.tables import validate_samples
+from laptrace.session import shared_dir, source_tag
 from laptrace.sources.samples import read_samples, samples_path
 from tests.conftest import assert_frames_match, run_sql
 
@@ -133,3 +134,13 @@ def test_exported_summaries_read_back_unchanged(spark, data_dir):
     assert sorted(map(str, stored.select(exact).collect())) == sorted(map(str, laps.select(exact).collect()))
     for name in counts:
         assert spark.read.text(f"{folder}/{name}").first() is not None
+
+
+def test_analysis_tables_store_each_feature_row_once(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="laptrace-test-saved-")
+    for name in os.listdir(small_dir):
+        os.symlink(os.path.join(small_dir, name), os.path.join(folder, name))
+    counts = {r.table_name: r.rows for r in tables.analysis_tables_save(spark, folder, "laptrace_once").collect()}
+    assert counts["telemetry"] == tables.feature_rows(spark, folder).count()
+    assert counts["lap_summary"] == spark.table("laptrace_once.telemetry").select("session_id", "lap_number").distinct().count()
+    assert not os.path.exists(shared_dir(spark, f"tables/features_{source_tag(folder)}"))
