@@ -133,7 +133,7 @@ def graft(nodes: np.ndarray, leaf: int, branch: np.ndarray) -> np.ndarray:
     return np.concatenate([nodes, branch[1:]])
 
 
-class _ForestParams(Params):
+class TreeParams(Params):
     inputCols = Param(Params._dummy(), "inputCols", "signals to split on", TypeConverters.toListString)
     labelCol = Param(Params._dummy(), "labelCol", "what to predict", TypeConverters.toString)
     weightCol = Param(Params._dummy(), "weightCol", "row weight; empty for none", TypeConverters.toString)
@@ -146,7 +146,7 @@ class _ForestParams(Params):
     seed = Param(Params._dummy(), "seed", "random seed", TypeConverters.toInt)
 
 
-class ForestModel(Model, _ForestParams, MLWritable, MLReadable):
+class ForestModel(Model, TreeParams, MLWritable, MLReadable):
     """Fitted trees: mean of their values, or the class with the largest mean share."""
 
     def __init__(self, trees: list[np.ndarray]):
@@ -207,7 +207,7 @@ class _ForestReader(MLReader):
         return model
 
 
-class Forest(Estimator, _ForestParams):
+class Forest(Estimator, TreeParams):
     """Bagged trees; each row counts as often in a tree as a Poisson draw with mean 1 says."""
 
     @keyword_only

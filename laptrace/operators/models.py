@@ -13,12 +13,13 @@ import math
 from dataclasses import astuple, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from laptrace.operators.boosting import Boosting
 from laptrace.operators.forests import Forest
 
 SECTIONS = ["ACCELERATION", "BRAKING", "CORNER", "STRAIGHT"]
@@ -142,13 +143,12 @@ def forest_classifier_pipeline(cols: list[str], trees: int, depth: int = 15, see
 def boosted_classifier_pipeline(
     cols: list[str], rounds: int, depth: int = 6, rate: float = 0.1, seed: int = 42
 ) -> Pipeline:
-    """Gradient-boosted trees, one binary model per class (one-vs-rest), trained in parallel."""
-    gbt = GBTClassifier(
-        maxIter=rounds, maxDepth=depth, stepSize=rate, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed,
-        weightCol="weight",
+    """Gradient-boosted trees, one per class and round; each chooses from 80 % of the signals and rows."""
+    boosting = Boosting(
+        inputCols=cols, labelCol="label", weightCol="weight", classify=True, numTrees=rounds, maxDepth=depth, stepSize=rate,
+        rowShare=0.8, tries=max(len(cols) * 4 // 5, 1), seed=seed,
     )
-    ovr = OneVsRest(classifier=gbt, weightCol="weight", parallelism=4)
-    return Pipeline(stages=[label_indexer(), assembler(cols), ovr])
+    return Pipeline(stages=[label_indexer(), boosting])
 
 
 def ridge_pipeline(train: DataFrame, cols: list[str], alpha: float) -> Pipeline:
