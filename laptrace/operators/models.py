@@ -15,7 +15,7 @@ from dataclasses import astuple, dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -173,11 +173,11 @@ def forest_regressor_pipeline(cols: list[str], trees: int, depth: int = 12, seed
 
 
 def boosted_regressor_pipeline(cols: list[str], rounds: int, depth: int = 6, rate: float = 0.05, seed: int = 42) -> Pipeline:
-    gbt = GBTRegressor(
-        labelCol="delta_time_s", maxIter=rounds, maxDepth=depth, stepSize=rate, subsamplingRate=0.8,
-        featureSubsetStrategy="0.8", minInstancesPerNode=5, seed=seed,
+    boosting = Boosting(
+        inputCols=cols, labelCol="delta_time_s", numTrees=rounds, maxDepth=depth, stepSize=rate, rowShare=0.8,
+        tries=max(len(cols) * 4 // 5, 1), leastRows=5, seed=seed,
     )
-    return Pipeline(stages=[assembler(cols), gbt])
+    return Pipeline(stages=[boosting])
 
 
 def predicted_sections(model: PipelineModel, df: DataFrame) -> DataFrame:
