@@ -59,3 +59,14 @@ def test_leaves_hold_the_least_rows():
     at, sizes = np.unique(forests.follow(nodes, x), return_counts=True)
     assert len(at) > 10 and sizes.min() >= 20
     assert np.allclose(nodes["value"][at, 0], [y[forests.follow(nodes, x) == n].mean() for n in at], atol=1e-6)
+
+
+def test_class_weights_are_summed_by_node_and_bin():
+    # Made-up bins, classes and weights for the test.
+    rng = np.random.default_rng(6)
+    x, slot, kind, weight = rng.integers(0, 8, (3, 500)).astype("u1"), rng.integers(0, 2, 500), rng.integers(0, 3, 500), rng.random(500)
+    picked = np.array([2, 0])  # each node looks at a feature of its own
+    sums = forests.histogram(x, np.stack([weight, kind], axis=1), slot, picked, 8, classes=3)
+    for node, b in np.ndindex(2, 8):
+        own = (slot == node) & (x[picked[node]] == b)
+        assert np.allclose(sums[node, b], [weight[own].sum(), *[weight[own & (kind == k)].sum() for k in range(3)]])
