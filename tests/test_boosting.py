@@ -52,3 +52,18 @@ def test_classes_are_told_apart_and_load_as_saved(rows):
     path = tempfile.mkdtemp(prefix="laptrace-test-boosting-") + "/model"
     model.save(path)
     assert boosting.BoostedModel.load(path).transform(rows).toPandas().prediction.tolist() == p.prediction.tolist()
+
+
+def test_rows_reach_the_same_nodes_however_many_a_level_has(monkeypatch):
+    # Made-up bins and splits for the test: eight levels, the last of 128 nodes.
+    rng = np.random.default_rng(7)
+    x, features, splits = rng.integers(0, 64, (3, 2000)).astype("u1"), rng.integers(0, 3, 255), rng.integers(0, 64, 255)
+    want = []
+    for row in x.T:
+        at = 0
+        while at < 255:
+            at = 2 * at + 1 + (row[features[at]] > splits[at])
+        want.append(at - 255)
+    for few in (0, 64, 1000):
+        monkeypatch.setattr(boosting, "FEW_NODES", few)
+        assert boosting.below(x, features, splits).tolist() == want
