@@ -184,3 +184,12 @@ def test_corner_tiers_name_by_apex_speed(spark):
     assert got[(1, 1)] == got[(1, 2)] == "Hard"
     assert got[(1, 5)] == got[(1, 6)] == "Easy"
     assert got[(1, 3)] == "Medium"
+
+
+def test_regressor_reports_share_stored_predictions(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(ops, "TREES", ops.TreeCounts(3, 2, 2))
+    ranked = jobs.regressor_comparison(spark, sf_dir).toPandas()
+    monkeypatch.setattr(jobs.store, "fitted", lambda *_: pytest.fail("a stored prediction needs no model"))
+    assert jobs.regressor_comparison(spark, sf_dir).toPandas().equals(ranked)
+    trace = jobs.residual_trace(spark, sf_dir).toPandas()
+    assert trace.abs_residual.mean() == pytest.approx(ranked.set_index("model").mae[trace.model[0]], abs=5.1e-6)
